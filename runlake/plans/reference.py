@@ -1,7 +1,9 @@
 """Reference SQL for DuckDB, one ``sql/<query>.sql`` file per query it can state exactly.
 
-The files read the run-log tables as views named ``runlog_raw``, ``runlog_clean``,
-``runlog_quarantine`` and ``runlog_landing``. Tests compare each query with its file.
+Every file is a body that follows the shared views of ``sql/_prelude.sql`` (the raw lines
+parsed, keyed, tagged, and the valid records), so each returned statement is complete. The
+statements read the run-log tables as views named ``runlog_raw``, ``runlog_clean``,
+``runlog_quarantine`` and ``runlog_landing``.
 """
 
 from __future__ import annotations
@@ -12,5 +14,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> complete DuckDB SQL."""
+    prelude = (SQL_DIR / "_prelude.sql").read_text()
+    return {
+        p.stem: prelude + "\n" + p.read_text()
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.stem.startswith("_")
+    }
