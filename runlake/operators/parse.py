@@ -31,10 +31,14 @@ def parse_payload(
 ) -> DataFrame:
     """One row per input row: the declared payload fields (renamed), then the ``keep`` columns.
 
-    Parsing never fails: unreadable lines and mistyped values give NULL fields.
+    Parsing never fails: unreadable lines and mistyped values give NULL fields. The JSON is
+    parsed exactly once per row: the struct comes out of a one-element generator, which
+    filters on the parsed fields cannot be pushed below. Without it, Catalyst inlines the
+    parse into every predicate that reads a field and the line is parsed once per reference.
     """
-    parsed = parse_json(line, schema)
-    return df.select(*conformed_fields(parsed, schema, renames), *[F.col(c) for c in keep])
+    return _parsed_once(df, line, schema, keep).select(
+        *conformed_fields(F.col(_PARSED), schema, renames), *[F.col(c) for c in keep]
+    )
 
 
 def parse_with_corrupt_flag(
@@ -45,14 +49,21 @@ def parse_with_corrupt_flag(
     keep: Sequence[str] = LINEAGE,
 ) -> DataFrame:
     """``parse_payload`` plus ``corrupt_record``: the line when it is not well-formed JSON."""
-    parsed = parse_json(line, schema)
-    return df.select(
-        *conformed_fields(parsed, schema, renames),
+    return _parsed_once(df, line, schema, keep).select(
+        *conformed_fields(F.col(_PARSED), schema, renames),
         corrupt_record(line).alias("corrupt_record"),
         *[F.col(c) for c in keep],
     )
 
 
+_PARSED = "_parsed"
+
+
+def _parsed_once(df: DataFrame, line: str, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    cols = list(dict.fromkeys([*keep, line]))
+    return df.select(F.explode(F.array(parse_json(line, schema))).alias(_PARSED), *[F.col(c) for c in cols])
+
+
 def with_record_key(
     df: DataFrame, source_file: str = "source_file", line: str = "raw_payload", name: str = "record_id"
 ) -> DataFrame:
