@@ -16,8 +16,21 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A table stored as ``<folder>/<name>.parquet``, spread over the cores when it is small."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A table held in one or two large row groups is read by one or two tasks, which then do
+    all the JSON parsing alone. A large table has far more splits than cores and is returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
