@@ -184,26 +184,42 @@ def rolling_success(
 
 def activity_sessions(
     records: DataFrame, gap_minutes: int = 30, agent: str = "agent_id", at: str = "started_at",
-    status: str = "execution_status",
+    status: str = "execution_status", bucket_minutes: int = 60,
 ) -> DataFrame:
     """Sessions of each agent's run starts; a start more than ``gap_minutes`` after the previous
     one opens a new session (exactly the gap stays in it).
 
-    Uses Spark's session windows: each start opens a window of the gap plus one microsecond,
-    and overlapping windows merge, so the boundary case of exactly the gap stays together.
+    Two phases, so that no agent's runs meet in one task:
+
+    1. Within each (agent, time bucket) Spark's session windows build partial sessions: each
+       start opens a window of the gap plus one microsecond and overlapping windows merge.
+       The rows of a busy agent spread over many buckets and are combined map-side.
+    2. Partial sessions (far fewer than runs) are stitched per agent: one starts a new session
+       when its first start is more than the gap after the previous partial's last start.
     """
-    gap = f"{gap_minutes * 60_000_000 + 1} microseconds"
-    s = F.session_window(F.col(at), gap)
-    return (
-        records.groupBy(agent, s.alias("_s"))
+    gap_us = gap_minutes * 60_000_000
+    bucket = F.floor(F.unix_micros(F.col(at)) / F.lit(bucket_minutes * 60_000_000))
+    partial = (
+        records.groupBy(agent, bucket.alias("_b"), F.session_window(F.col(at), f"{gap_us + 1} microseconds"))
         .agg(
-            F.min(at).alias("session_start"),
-            F.max(at).alias("session_end"),
-            F.count(F.lit(1)).alias("runs"),
-            F.count_if(F.col(status).isin(list(FAILURE_STATUSES))).alias("failures"),
+            F.min(at).alias("_start"),
+            F.max(at).alias("_end"),
+            F.count(F.lit(1)).alias("_runs"),
+            F.count_if(F.col(status).isin(list(FAILURE_STATUSES))).alias("_fails"),
         )
-        .select(agent, "session_start", "session_end", "runs", "failures")
     )
+    w = Window.partitionBy(agent).orderBy("_start")
+    gap_before = F.unix_micros(F.col("_start")) - F.unix_micros(F.lag("_end").over(w))
+    opens = F.when(gap_before.isNull() | (gap_before > F.lit(gap_us)), 1).otherwise(0)
+    numbered = partial.withColumn("_open", opens).withColumn(
+        "_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(agent, "_sid").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_runs").cast("long").alias("runs"),
+        F.sum("_fails").cast("long").alias("failures"),
+    ).select(agent, "session_start", "session_end", "runs", "failures")
 
 
 def _time(at: datetime | Column | None) -> Column:

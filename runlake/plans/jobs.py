@@ -290,8 +290,8 @@ def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT
     the rows the key had. Rows that now pass every rule stay, with an empty list.
     """
     q = spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine)
-    counted = q.withColumn("times_quarantined", F.count(F.lit(1)).over(_by_record()))
-    latest = latest_by_key(counted, ["record_id"], ["quarantined_at", "ingested_at"])
+    times = q.groupBy("record_id").agg(F.count(F.lit(1)).alias("times_quarantined"))
+    latest = latest_by_key(q, ["record_id"], ["quarantined_at", "ingested_at"]).join(times, "record_id")
     reparsed = parsed(latest, spec, keep=("raw_payload", "source_file", "ingested_at", "record_id",
                                           "quarantined_at", "times_quarantined"))
     from runlake.operators.quality import tag_failed_rules
@@ -300,12 +300,6 @@ def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT
     replace(compacted, wh.quarantine)
 
 
-def _by_record():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("record_id")
-
-
 # ---------------------------------------------------------------------------------------------
 # Layout
 
