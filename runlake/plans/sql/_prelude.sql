@@ -19,7 +19,7 @@ WITH lines AS (
     CASE WHEN json_type(jo, '$.started_at') = 'VARCHAR'
       THEN TRY_CAST(json_extract_string(jo, '$.started_at') AS TIMESTAMPTZ) END AS started_at,
     raw_payload, source_file, ingested_at, source_system,
-    sha256(source_file || '||' || raw_payload) AS record_id
+    sha256(source_file || '||' || raw_payload) AS record_id, jo
   FROM objects
 ), tagged AS (
   SELECT *,

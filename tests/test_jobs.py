@@ -23,6 +23,7 @@ ROOT = "file:/mnt/landing/agent_runs/"
 
 
 def land(folder, name, lines, crlf=False, bom=False):
+    """Write a landing file; the lines passed in are made up for the tests."""
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     data = ("\r\n" if crlf else "\n").join(lines) + ("\r\n" if crlf else "\n")
