@@ -222,6 +222,35 @@ def activity_sessions(
     ).select(agent, "session_start", "session_end", "runs", "failures")
 
 
+def token_usage(
+    records: DataFrame, by: Sequence[str] = ("agent_id", "run_date"), status: str = "execution_status"
+) -> DataFrame:
+    """Runs, input and output tokens per group, and total tokens per successful run
+    (rounded half-up to 2 places; NULL for a group without a successful run)."""
+    tokens = F.coalesce(F.col("tokens_in"), F.lit(0)) + F.coalesce(F.col("tokens_out"), F.lit(0))
+    agg = records.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col(status) == "success").alias("success_runs"),
+        F.sum("tokens_in").cast("long").alias("tokens_in"),
+        F.sum("tokens_out").cast("long").alias("tokens_out"),
+        F.sum(tokens).cast("long").alias("_tokens"),
+    )
+    return agg.withColumn("tokens_per_success", ratio_half_up("_tokens", "success_runs")).drop("_tokens")
+
+
+def error_signatures(
+    records: DataFrame, agent: str = "agent_id", status: str = "execution_status", error: str = "error"
+) -> DataFrame:
+    """Failed or timed-out records per error signature: the error's first line, trimmed of
+    spaces (NULL when the run reported no error)."""
+    failed = records.filter(F.col(status).isin(list(FAILURE_STATUSES)))
+    signature = F.trim(F.regexp_extract(F.col(error), r"^([^\n]*)", 1))
+    keyed = failed.withColumn("error_signature", F.when(F.col(error).isNotNull(), signature))
+    return keyed.groupBy("error_signature").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct(agent).alias("agents")
+    )
+
+
 def _time(at: datetime | Column | None) -> Column:
     if isinstance(at, Column):
         return at

@@ -84,10 +84,15 @@ def valid_records(
     return distinct_records(t.filter(all_pass(TAG_COLUMN)), ["record_id", *CLEAN_VALUES, *extra, *carry])
 
 
+def payload_field(name: str, line: str = "raw_payload") -> Column:
+    """One field of the wider payload schema, parsed from the line with its declared type."""
+    schema = StructType([f for f in EXTENDED_LOG_SCHEMA.fields if f.name == name])
+    return parse_json(line, schema).getField(name)
+
+
 def started_at(line: str = "raw_payload") -> Column:
     """The payload's start time, parsed from ISO-8601 text; NULL when unreadable."""
-    schema = StructType([f for f in EXTENDED_LOG_SCHEMA.fields if f.name == "started_at"])
-    return parse_json(line, schema).getField("started_at")
+    return payload_field("started_at", line)
 
 
 def run_date(line: str = "raw_payload") -> Column:

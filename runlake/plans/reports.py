@@ -34,7 +34,16 @@ from runlake.operators.quality import (
     rule_results,
     split_quarantine,
 )
-from runlake.plans.records import AGENT_LOGS, parsed, run_date, started_at, tagged, valid_records, valid_rows
+from runlake.plans.records import (
+    AGENT_LOGS,
+    parsed,
+    payload_field,
+    run_date,
+    started_at,
+    tagged,
+    valid_records,
+    valid_rows,
+)
 from runlake.sources.schemas import CLEAN_COLUMNS
 from runlake.sources.tables import read_table
 
@@ -148,6 +157,35 @@ def distinct_agents_per_day_approx(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def agent_model_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-agent KPIs split by the model the run used, to see which model versions drive
+    failures and latency (NULL model: the line names none)."""
+    records = valid_records(raw_table(spark, folder), extra={"model": payload_field("model")})
+    return metrics.kpis(records, by=("agent_id", "model"), computed_at=False, order=False).orderBy(
+        F.col("agent_id").asc(), F.col("total_runs").desc(), F.col("model").asc_nulls_last()
+    )
+
+
+def token_usage_by_agent_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily token totals per agent and run day, and tokens per successful run, for cost tracking."""
+    records = valid_records(
+        raw_table(spark, folder),
+        extra={
+            "run_date": run_date(),
+            "tokens_in": payload_field("tokens_in"),
+            "tokens_out": payload_field("tokens_out"),
+        },
+    )
+    return metrics.token_usage(records)
+
+
+def error_signature_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and timed-out records grouped by the first line of their error text, for triage of
+    recurring failures; records: the count, agents: distinct agents hit."""
+    records = valid_records(raw_table(spark, folder), extra={"error": payload_field("error")})
+    return metrics.error_signatures(records)
+
+
 # ---------------------------------------------------------------------------------------------
 # Parsing and keys
 
