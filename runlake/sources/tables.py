@@ -96,9 +96,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+        sc.setCheckpointDir(named)
+        d = sc.getCheckpointDir()
     return d
 
 
