@@ -32,7 +32,7 @@ from runlake.sources.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
 )
-from runlake.sources.tables import Warehouse, append, create, read_or_empty, replace, table_exists
+from runlake.sources.tables import Warehouse, append, create, read_or_empty, replace, shared_dir, table_exists
 
 
 @dataclass(frozen=True)
@@ -190,6 +190,7 @@ def refresh_kpis(
     from clean (a semi-join on the touched agents prunes the rest).
     """
     at = run_time or run_time_now()
+    shared_dir(spark)
     valid = latest_by_key(split_valid(tagged(batch, spec)).select(*CLEAN_COLUMNS))
     touched = valid.select("agent_id").distinct().checkpoint(eager=True)
     replace(upsert(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean), valid), wh.clean)
@@ -242,6 +243,7 @@ def quarantine_recover(
     Promoted rows are upserted into clean and their keys removed from quarantine. The promoted
     set is checkpointed first, so it does not change while the tables it came from are rewritten.
     """
+    shared_dir(spark)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine)
     promoted = (
         recheck_quarantine(quarantine, spec.widened(vocabulary))
