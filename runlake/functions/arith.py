@@ -27,11 +27,6 @@ def ceil_fraction(n: str | Column, numerator: int, denominator: int) -> Column:
     )
 
 
-def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """Plain double quotient; NULL instead of an error when the denominator is 0."""
-    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
-
-
 def integral_div(a: Column, b: Column) -> Column:
     """Integer part of ``a / b``, exact for integer and decimal operands."""
     return F.call_function("div", a, b)

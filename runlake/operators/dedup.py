@@ -22,12 +22,6 @@ def latest_by_key(
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def earliest_by_key(df: DataFrame, keys: Sequence[str] = ("record_id",), order_by: str = "ingested_at") -> DataFrame:
-    """One row per key: the one with the smallest ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def distinct_records(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination of ``columns``.
 
@@ -37,8 +31,3 @@ def distinct_records(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     return df.select(*columns).distinct()
 
-
-def latest_copy(df: DataFrame, determined: Sequence[str], order_by: str = "ingested_at") -> DataFrame:
-    """One row per record with the latest ``order_by``, where ``determined`` are the key and the
-    columns the key determines; a hash aggregation with map-side combining."""
-    return df.groupBy(*determined).agg(F.max(order_by).alias(order_by))

@@ -19,7 +19,14 @@ from runlake.functions.rules import TAG_COLUMN, all_pass
 from runlake.operators.dedup import latest_by_key
 from runlake.operators.merge import append_once, insert_only, upsert
 from runlake.operators.metrics import kpis
-from runlake.operators.quality import enforce_gate, quality_summary, split_quarantine, split_valid
+from runlake.operators.parse import parse_payload
+from runlake.operators.quality import (
+    enforce_gate,
+    quality_summary,
+    split_quarantine,
+    split_valid,
+    tag_failed_rules,
+)
 from runlake.plans.records import AGENT_LOGS, LogSpec, parsed, tagged
 from runlake.sources.landing import DEFAULT_SOURCE_SYSTEM, read_lines, with_lineage
 from runlake.sources.schemas import (
@@ -227,9 +234,6 @@ def recheck_quarantine(quarantine: DataFrame, spec: LogSpec) -> DataFrame:
     per_key = quarantine.groupBy("record_id", "raw_payload", "source_file").agg(
         F.max("ingested_at").alias("ingested_at")
     )
-    from runlake.operators.parse import parse_payload
-    from runlake.operators.quality import tag_failed_rules
-
     reparsed = parse_payload(per_key, spec.schema, spec.renames, keep=("raw_payload", "source_file", "ingested_at",
                                                                        "record_id"))
     return tag_failed_rules(reparsed, spec.rules())
@@ -296,8 +300,6 @@ def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT
     latest = latest_by_key(q, ["record_id"], ["quarantined_at", "ingested_at"]).join(times, "record_id")
     reparsed = parsed(latest, spec, keep=("raw_payload", "source_file", "ingested_at", "record_id",
                                           "quarantined_at", "times_quarantined"))
-    from runlake.operators.quality import tag_failed_rules
-
     compacted = tag_failed_rules(reparsed, spec.rules()).select(*QUARANTINE_COLUMNS, "times_quarantined")
     replace(compacted, wh.quarantine)
 

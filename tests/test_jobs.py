@@ -119,12 +119,15 @@ def test_incremental_refresh_equals_full_recompute(spark, tmp_path):
                      at=T0 + dt.timedelta(days=1))
     refreshed = jobs.refresh_kpis(spark, wh, batch, T0 + dt.timedelta(days=1))
     full = kpis(latest_by_key(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean)), computed_at=False)
-    drop = lambda df: sorted(tuple(r) for r in df.drop("computed_at").collect())
-    assert drop(refreshed) == drop(full)
+    assert without_stamp(refreshed) == without_stamp(full)
     stamps = {r.agent_id: r.computed_at for r in refreshed.collect()}
     assert stamps["alpha"] == T0.replace(tzinfo=None)
 
 
+def without_stamp(df):
+    return sorted(tuple(r) for r in df.drop("computed_at").collect())
+
+
 def test_replay_splits_all_keys_disjointly(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
     write_raw(spark, wh, EIGHT_LINES)
