@@ -160,7 +160,7 @@ def kpi_overwrite(spark: SparkSession, wh: Warehouse, run_time: datetime | None
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean)
     table = kpis(latest_by_key(clean), computed_at=at).select(*KPI_COLUMNS)
     obs = Observation("kpi")
-    replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi)
+    replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi, reads_target=False)
     return int(obs.get["rows"])
 
 
@@ -222,8 +222,8 @@ def replay_from_raw(
     try:
         clean = latest_by_key(split_valid(t).select(*CLEAN_COLUMNS))
         quarantine = latest_by_key(split_quarantine(t, at).select(*QUARANTINE_COLUMNS))
-        replace(clean, wh.clean)
-        replace(quarantine, wh.quarantine)
+        replace(clean, wh.clean, reads_target=False)
+        replace(quarantine, wh.quarantine, reads_target=False)
     finally:
         t.unpersist()
 

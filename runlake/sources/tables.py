@@ -67,14 +67,24 @@ def replace(
     path: str,
     partition_by: list[str] | None = None,
     layout: Callable[[DataFrame], DataFrame] | None = None,
+    reads_target: bool = True,
 ) -> None:
     """Replace the table's data and schema with ``df``, which may read the table itself.
 
     The rows are written once to a staging folder of this run, then copied over the table,
     then the staging folder is removed. A failure before the copy leaves the table as it was.
     ``layout`` reshapes the staged rows (e.g. range-partitions them) just before the final write.
+    A caller whose ``df`` does not read the table passes ``reads_target=False`` and the rows
+    are written over the table directly, in one pass.
     """
     spark = df.sparkSession
+    if not reads_target:
+        shaped = layout(df) if layout is not None else df
+        writer = shaped.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return
     staging = scratch_path(spark, "stage")
     df.write.mode("errorifexists").parquet(staging)
     try:
