@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlake.functions.payload import (
@@ -34,15 +35,20 @@ class LogSpec:
     vocabulary: Sequence[str] = STATUS_VOCABULARY
     rules_factory: Callable[[Sequence[str]], dict[str, Column]] = agent_log_rules
     limit: float = 0.25
+    extra_rules: Mapping[str, str | Column] = field(default_factory=dict)
 
     def rules(self) -> dict[str, Column]:
-        return self.rules_factory(self.vocabulary)
+        """The built-in rules, then ``extra_rules`` (boolean Columns or SQL expressions) in order."""
+        rules = self.rules_factory(self.vocabulary)
+        for name, rule in self.extra_rules.items():
+            rules[name] = F.expr(rule) if isinstance(rule, str) else rule
+        return rules
 
     def rule_names(self) -> list[str]:
         return list(self.rules().keys())
 
     def widened(self, vocabulary: Sequence[str]) -> "LogSpec":
-        return LogSpec(self.schema, self.renames, tuple(vocabulary), self.rules_factory, self.limit)
+        return LogSpec(self.schema, self.renames, tuple(vocabulary), self.rules_factory, self.limit, self.extra_rules)
 
 
 AGENT_LOGS = LogSpec()

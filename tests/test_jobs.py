@@ -182,3 +182,21 @@ def test_valid_records_collapse_copies_only_within_a_file(spark):
     line = EIGHT_LINES[0]
     raw = raw_rows(spark, [line, line]).unionByName(raw_rows(spark, [line], source_file="file:/other.jsonl"))
     assert valid_records(raw).count() == 2
+
+
+def test_quarantine_table_exists_after_a_clean_batch(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    write_raw(spark, wh, EIGHT_LINES[:6])
+    report = jobs.clean_stage(spark, wh, T0)
+    assert report.quarantine_added == 0
+    assert spark.read.parquet(wh.quarantine).count() == 0
+
+
+def test_same_line_in_one_file_is_one_record_in_two_files_two(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    line = EIGHT_LINES[0]
+    raw_rows(spark, [line, line]).unionByName(raw_rows(spark, [line], source_file="file:/other.jsonl")).write.parquet(
+        wh.raw
+    )
+    jobs.clean_stage(spark, wh, T0)
+    assert spark.read.parquet(wh.clean).count() == 2

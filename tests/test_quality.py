@@ -113,3 +113,12 @@ def test_rounding_is_half_up_from_exact_quotient(spark):
     got = [r.v for r in df.select(ratio_half_up("a", "b").alias("v")).collect()]
     assert got == [1.01, 0.13, 0.38, 0.67, 1.01, 0.0]
     assert df.select(ratio_half_up(F.lit(1), F.lit(0)).alias("v")).first().v is None
+
+
+def test_extra_rules_from_sql_follow_the_built_in_ones(spark):
+    from runlake.plans.records import LogSpec
+
+    spec = LogSpec(extra_rules={"duration_under_hour": "duration_ms < 3600000"})
+    lines = ['{"agent": "a", "status": "success", "duration_ms": 4000000}', '{"agent": "a", "status": "x"}']
+    got = [r.dq_failed_rules for r in tagged(raw_rows(spark, lines), spec).collect()]
+    assert got == [["duration_under_hour"], ["status_in_vocabulary", "duration_non_negative", "duration_under_hour"]]
