@@ -109,28 +109,37 @@ def corrupt_record(line: str | Column = "raw_payload") -> Column:
     return F.when(~well_formed, c)
 
 
-def json_value_type(line: str | Column, field: str) -> Column:
-    """JSON kind of a top-level field's value: string, integer, fraction, boolean, object,
+def json_value_kinds(line: str | Column, fields: list[str]) -> dict[str, Column]:
+    """JSON kind of each top-level field's value: string, integer, fraction, boolean, object,
     array or null; NULL when the line is not an object or lacks the key.
 
-    Numbers are told apart by how they are written, so ``1.0`` is a fraction.
+    Numbers are told apart by how they are written, so ``1.0`` is a fraction. All fields share
+    one variant parse, one text parse and one key list, which Spark evaluates once per row.
     """
     c = _col(line)
-    as_variant = F.from_json(c, StructType([StructField(field, _variant_type())])).getField(field)
-    as_text = F.from_json(c, StructType([StructField(field, StringType())])).getField(field)
-    kind = F.schema_of_variant(as_variant)
-    present = F.array_contains(F.json_object_keys(c), field)
-    return F.when(
-        present,
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(as_text.rlike(r"^-?[0-9]+$"), "integer")
-        .when(kind.isNotNull(), "fraction")
-        .otherwise("null"),
-    )
+    variants = F.from_json(c, StructType([StructField(f, _variant_type()) for f in fields]))
+    texts = json_value_texts(c, fields)
+    keys = F.json_object_keys(c)
+    out = {}
+    for f in fields:
+        kind = F.schema_of_variant(variants.getField(f))
+        out[f] = F.when(
+            F.array_contains(keys, f),
+            F.when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .when(texts.getField(f).rlike(r"^-?[0-9]+$"), "integer")
+            .when(kind.isNotNull(), "fraction")
+            .otherwise("null"),
+        )
+    return out
+
+
+def json_value_texts(line: str | Column, fields: list[str]) -> Column:
+    """A struct of the fields' values as text: strings decoded, anything else as its JSON text."""
+    return F.from_json(_col(line), StructType([StructField(f, StringType()) for f in fields]))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -17,7 +17,8 @@ from runlake.functions.payload import (
     DEFAULT_LANDING_ROOT,
     EXTENDED_LOG_SCHEMA,
     is_json_object,
-    json_value_type,
+    json_value_kinds,
+    json_value_texts,
     utc_date,
 )
 from runlake.functions.rules import STATUS_VOCABULARY, TAG_COLUMN, all_pass
@@ -230,13 +231,12 @@ def payload_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_type_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared field and JSON kind, lines whose value has the wrong kind."""
+    fields = [f.name for f in AGENT_LOG_SCHEMA.fields]
     raw = raw_table(spark, folder).filter(is_json_object("raw_payload"))
-    expected = {"agent": ["string"], "status": ["string"], "duration_ms": ["integer"]}
-    kinds = raw.select(
-        *[json_value_type("raw_payload", f).alias(f) for f in expected],
-        F.from_json("raw_payload", "duration_ms int").getField("duration_ms").alias("_d32"),
-    )
-    stacked = kinds.select(
+    kinds = json_value_kinds("raw_payload", fields)
+    duration_text = json_value_texts("raw_payload", fields).getField("duration_ms")
+    typed = raw.select(*[kinds[f].alias(f) for f in fields], duration_text.try_cast("int").alias("_d32"))
+    stacked = typed.select(
         F.expr("stack(3, 'agent', agent, 'status', status, 'duration_ms', duration_ms) as (field, json_type)"),
         F.col("_d32"),
     )
