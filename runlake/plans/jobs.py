@@ -39,7 +39,7 @@ from runlake.sources.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
 )
-from runlake.sources.tables import Warehouse, append, create, read_or_empty, replace, shared_dir, table_exists
+from runlake.sources.tables import Warehouse, append, read_or_empty, replace, shared_dir, table_exists
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,65 @@ def run_time_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+# ---------------------------------------------------------------------------------------------
+# The clean table
+
+BUCKET = "file_bucket"
+
+
+def file_bucket(buckets: int):
+    """Bucket of a row's source file; all rows of one record share it."""
+    return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
+
+
+def read_clean(spark: SparkSession, wh: Warehouse, missing_ok: bool = False) -> DataFrame:
+    """The clean table's columns, whatever its layout."""
+    if missing_ok and not table_exists(spark, wh.clean):
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean).select(*CLEAN_COLUMNS)
+
+
+def _laid_out(wh: Warehouse, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    if wh.clean_buckets is None:
+        return rows.select(*CLEAN_COLUMNS), None
+    return rows.select(*CLEAN_COLUMNS).withColumn(BUCKET, file_bucket(wh.clean_buckets)), [BUCKET]
+
+
+def write_clean(spark: SparkSession, wh: Warehouse, rows: DataFrame, reads_target: bool = True) -> None:
+    """Replace the whole clean table with ``rows``."""
+    laid, parts = _laid_out(wh, rows)
+    replace(laid, wh.clean, partition_by=parts, reads_target=reads_target)
+
+
+def append_clean(wh: Warehouse, rows: DataFrame) -> None:
+    laid, parts = _laid_out(wh, rows)
+    append(laid, wh.clean, partition_by=parts)
+
+
+def upsert_into_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> None:
+    """Merge records into the clean table by record_id (see ``operators.merge.upsert``).
+
+    Creates the table when absent. With a bucketed layout only the buckets of the batch's
+    files are read, merged and overwritten; their number is at most ``clean_buckets``.
+    """
+    src = latest_by_key(source.select(*CLEAN_COLUMNS))
+    if not table_exists(spark, wh.clean):
+        laid, parts = _laid_out(wh, src)
+        append(laid, wh.clean, partition_by=parts)
+        return
+    if wh.clean_buckets is None:
+        write_clean(spark, wh, upsert(read_clean(spark, wh), src))
+        return
+    touched = [r[0] for r in src.select(file_bucket(wh.clean_buckets).alias(BUCKET)).distinct().collect()]
+    if not touched:
+        return
+    target = (
+        spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean).filter(F.col(BUCKET).isin(touched)).select(*CLEAN_COLUMNS)
+    )
+    laid, parts = _laid_out(wh, upsert(target, src))
+    replace(laid, wh.clean, partition_by=parts, only_partitions=True)
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest
 
@@ -125,11 +184,7 @@ def clean_batch(
             if raise_on_gate:
                 enforce_gate(ratio, spec.limit)
             return report
-        valid = split_valid(t).select(*CLEAN_COLUMNS)
-        if table_exists(spark, wh.clean):
-            replace(upsert(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean), valid), wh.clean)
-        else:
-            create(latest_by_key(valid), wh.clean)
+        upsert_into_clean(spark, wh, split_valid(t))
         return report
     finally:
         t.unpersist()
@@ -146,8 +201,10 @@ def clean_stage(
 
 def clean_first_load(spark: SparkSession, wh: Warehouse, raw: DataFrame, spec: LogSpec = AGENT_LOGS) -> bool:
     """Create the clean table from the valid, deduplicated records when it does not exist yet."""
-    valid = split_valid(tagged(raw, spec)).select(*CLEAN_COLUMNS)
-    return create(latest_by_key(valid), wh.clean)
+    if table_exists(spark, wh.clean):
+        return False
+    upsert_into_clean(spark, wh, split_valid(tagged(raw, spec)))
+    return True
 
 
 # ---------------------------------------------------------------------------------------------
@@ -157,8 +214,7 @@ def clean_first_load(spark: SparkSession, wh: Warehouse, raw: DataFrame, spec: L
 def kpi_overwrite(spark: SparkSession, wh: Warehouse, run_time: datetime | None = None) -> int:
     """Rebuild the KPI table from clean (one row per record_id) and replace it; returns the agents."""
     at = run_time or run_time_now()
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean)
-    table = kpis(latest_by_key(clean), computed_at=at).select(*KPI_COLUMNS)
+    table = kpis(latest_by_key(read_clean(spark, wh)), computed_at=at).select(*KPI_COLUMNS)
     obs = Observation("kpi")
     replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi, reads_target=False)
     return int(obs.get["rows"])
@@ -200,8 +256,8 @@ def refresh_kpis(
     shared_dir(spark)
     valid = latest_by_key(split_valid(tagged(batch, spec)).select(*CLEAN_COLUMNS))
     touched = valid.select("agent_id").distinct().checkpoint(eager=True)
-    replace(upsert(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean), valid), wh.clean)
-    clean = latest_by_key(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean))
+    upsert_into_clean(spark, wh, valid)
+    clean = latest_by_key(read_clean(spark, wh))
     fresh = kpis(clean.join(touched, "agent_id", "left_semi"), computed_at=at, order=False)
     old = spark.read.parquet(wh.kpi)
     merged = old.join(touched, "agent_id", "left_anti").unionByName(fresh.select(*old.columns))
@@ -222,7 +278,7 @@ def replay_from_raw(
     try:
         clean = latest_by_key(split_valid(t).select(*CLEAN_COLUMNS))
         quarantine = latest_by_key(split_quarantine(t, at).select(*QUARANTINE_COLUMNS))
-        replace(clean, wh.clean, reads_target=False)
+        write_clean(spark, wh, clean, reads_target=False)
         replace(quarantine, wh.quarantine, reads_target=False)
     finally:
         t.unpersist()
@@ -255,7 +311,7 @@ def quarantine_recover(
         .select(*CLEAN_COLUMNS)
         .checkpoint(eager=True)
     )
-    replace(upsert(read_or_empty(spark, wh.clean, CLEAN_SCHEMA), promoted), wh.clean)
+    upsert_into_clean(spark, wh, promoted)
     remaining = spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine).join(
         promoted.select("record_id"), "record_id", "left_anti"
     )
@@ -265,14 +321,14 @@ def quarantine_recover(
 
 def upsert_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> None:
     """Merge valid records into clean by record_id and store the result."""
-    replace(upsert(read_or_empty(spark, wh.clean, CLEAN_SCHEMA), source.select(*CLEAN_COLUMNS)), wh.clean)
+    upsert_into_clean(spark, wh, source)
 
 
 def insert_only_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> int:
     """Append only records whose key clean lacks; existing rows never change. Returns rows added."""
-    new = insert_only(read_or_empty(spark, wh.clean, CLEAN_SCHEMA), source.select(*CLEAN_COLUMNS))
+    new = insert_only(read_clean(spark, wh, missing_ok=True), source.select(*CLEAN_COLUMNS))
     obs = Observation("insert_only")
-    append(new.observe(obs, F.count(F.lit(1)).alias("rows")), wh.clean)
+    append_clean(wh, new.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
 
 
@@ -286,7 +342,7 @@ def quarantine_append(spark: SparkSession, wh: Warehouse, rejects: DataFrame) ->
 
 def clean_key_repair(spark: SparkSession, wh: Warehouse) -> None:
     """Replace clean with one row per record_id, the latest ingested."""
-    replace(latest_by_key(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean)), wh.clean)
+    write_clean(spark, wh, latest_by_key(read_clean(spark, wh)))
 
 
 def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT_LOGS) -> None:

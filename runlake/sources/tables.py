@@ -68,6 +68,7 @@ def replace(
     partition_by: list[str] | None = None,
     layout: Callable[[DataFrame], DataFrame] | None = None,
     reads_target: bool = True,
+    only_partitions: bool = False,
 ) -> None:
     """Replace the table's data and schema with ``df``, which may read the table itself.
 
@@ -75,12 +76,15 @@ def replace(
     then the staging folder is removed. A failure before the copy leaves the table as it was.
     ``layout`` reshapes the staged rows (e.g. range-partitions them) just before the final write.
     A caller whose ``df`` does not read the table passes ``reads_target=False`` and the rows
-    are written over the table directly, in one pass.
+    are written over the table directly, in one pass. With ``only_partitions`` only the
+    partitions that ``df`` holds rows for are replaced (dynamic partition overwrite).
     """
     spark = df.sparkSession
     if not reads_target:
         shaped = layout(df) if layout is not None else df
         writer = shaped.write.mode("overwrite")
+        if only_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -92,6 +96,8 @@ def replace(
         if layout is not None:
             staged = layout(staged)
         writer = staged.write.mode("overwrite")
+        if only_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -132,9 +138,15 @@ def _fs(spark: SparkSession, path: str):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the pipeline's tables under one root folder."""
+    """Locations of the pipeline's tables under one root folder.
+
+    With ``clean_buckets`` the clean table is stored in that many partitions by a hash of the
+    source file. Every row of a record lies in its file's bucket, so an upsert rewrites only
+    the buckets its batch's files hash to instead of the whole table.
+    """
 
     root: str
+    clean_buckets: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"

@@ -200,3 +200,23 @@ def test_same_line_in_one_file_is_one_record_in_two_files_two(spark, tmp_path):
     )
     jobs.clean_stage(spark, wh, T0)
     assert spark.read.parquet(wh.clean).count() == 2
+
+
+def clean_of(spark, wh):
+    return sorted(tuple(r) for r in jobs.read_clean(spark, wh).collect())
+
+
+def test_bucketed_clean_table_upserts_like_a_plain_one(spark, tmp_path):
+    plain = Warehouse(str(tmp_path / "plain"))
+    bucketed = Warehouse(str(tmp_path / "bucketed"), clean_buckets=4)
+    files = [f"file:/mnt/landing/agent_runs/2026-09-0{i}/f.jsonl" for i in range(1, 6)]
+    first = [raw_rows(spark, EIGHT_LINES[:5], source_file=f) for f in files[:3]]
+    second = [raw_rows(spark, EIGHT_LINES[3:6], source_file=f, at=T0 + dt.timedelta(days=1)) for f in files[2:]]
+    for wh in (plain, bucketed):
+        for batch in (first, second):
+            union = batch[0]
+            for b in batch[1:]:
+                union = union.unionByName(b)
+            jobs.clean_batch(spark, wh, union, T0)
+    assert clean_of(spark, plain) == clean_of(spark, bucketed) and len(clean_of(spark, plain)) == 22
+    assert sorted(d for d in os.listdir(bucketed.clean) if d.startswith("file_bucket="))
