@@ -1,4 +1,4 @@
--- Shared views for the reference queries: raw lines parsed as the payload schema, keyed,
+-- Shared views for the DuckDB check queries: raw lines parsed as the payload schema, keyed,
 -- tagged with the failed rules, and the valid records (one per record_id).
 WITH lines AS (
   SELECT *, CASE WHEN json_valid(raw_payload) THEN raw_payload END AS js FROM runlog_raw
