@@ -79,3 +79,17 @@ def test_clean_stream_gates_each_batch(spark, tmp_path):
     assert spark.read.parquet(wh.quarantine).count() == 2
     clean_stream(raw_stream(spark, runs), wh, ckpt).awaitTermination()
     assert spark.read.parquet(wh.clean).count() == 6
+
+
+def test_dedup_stream_emits_no_key_twice_across_a_restart(spark, tmp_path):
+    runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
+    os.makedirs(runs)
+    write_run(spark, runs, 1, EIGHT_LINES[:5], T0)
+    dedup_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
+    write_run(spark, runs, 2, EIGHT_LINES[3:], T0 + dt.timedelta(days=1))
+    dedup_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == len({r.record_id for r in rows}) == 8
+    first = {r.raw_payload: r.ingested_at for r in rows}
+    assert first[EIGHT_LINES[3]] == T0.replace(tzinfo=None)
+    assert first[EIGHT_LINES[7]] == (T0 + dt.timedelta(days=1)).replace(tzinfo=None)
