@@ -92,8 +92,14 @@ def valid_records(
 
 def payload_field(name: str, line: str = "raw_payload") -> Column:
     """One field of the wider payload schema, parsed from the line with its declared type."""
-    schema = StructType([f for f in EXTENDED_LOG_SCHEMA.fields if f.name == name])
-    return parse_json(line, schema).getField(name)
+    return payload_fields([name], line)[name]
+
+
+def payload_fields(names: Sequence[str], line: str = "raw_payload") -> dict[str, Column]:
+    """Fields of the wider payload schema from one shared parse of the line."""
+    schema = StructType([f for f in EXTENDED_LOG_SCHEMA.fields if f.name in names])
+    parsed_line = parse_json(line, schema)
+    return {n: parsed_line.getField(n) for n in names}
 
 
 def started_at(line: str = "raw_payload") -> Column:

@@ -39,6 +39,7 @@ from runlake.plans.records import (
     AGENT_LOGS,
     parsed,
     payload_field,
+    payload_fields,
     run_date,
     started_at,
     tagged,
@@ -169,13 +170,11 @@ def agent_model_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_usage_by_agent_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily token totals per agent and run day, and tokens per successful run, for cost tracking."""
+    fields = payload_fields(["started_at", "tokens_in", "tokens_out"])
     records = valid_records(
         raw_table(spark, folder),
-        extra={
-            "run_date": run_date(),
-            "tokens_in": payload_field("tokens_in"),
-            "tokens_out": payload_field("tokens_out"),
-        },
+        extra={"run_date": utc_date(fields["started_at"]), "tokens_in": fields["tokens_in"],
+               "tokens_out": fields["tokens_out"]},
     )
     return metrics.token_usage(records)
 
