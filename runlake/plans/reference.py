@@ -12,6 +12,10 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Columns that Spark computes approximately; the SQL states the exact value, so comparisons
+# check these against their error bound instead of for equality.
+APPROXIMATE_COLUMNS = {"fleet_kpis": ("p95_duration_ms",)}
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""

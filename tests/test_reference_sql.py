@@ -10,12 +10,11 @@ from __future__ import annotations
 import pytest
 
 from runlake.plans import reports
-from runlake.plans.reference import reference_sql
+from runlake.plans.reference import APPROXIMATE_COLUMNS, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 SQL = reference_sql()
 FOLDERS = ("sf0.001", "sf0.01", "odd")
-APPROXIMATE = {"fleet_kpis": ("p95_duration_ms",)}
 
 
 def report_for(name: str):
@@ -26,7 +25,7 @@ def report_for(name: str):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_reference(spark, data_dir, folder, name):
     path = str(data_dir / folder)
-    assert_same_rows(report_for(name)(spark, path), path, SQL[name], ignore=APPROXIMATE.get(name, ()))
+    assert_same_rows(report_for(name)(spark, path), path, SQL[name], ignore=APPROXIMATE_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
