@@ -166,3 +166,8 @@ class Warehouse:
     @property
     def kpi(self) -> str:
         return self.path("agent_kpi")
+
+    @property
+    def files(self) -> str:
+        """Manifest of loaded landing files: source_file and its latest load time."""
+        return self.path("runlog_files")

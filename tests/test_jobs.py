@@ -220,3 +220,26 @@ def test_bucketed_clean_table_upserts_like_a_plain_one(spark, tmp_path):
             jobs.clean_batch(spark, wh, union, T0)
     assert clean_of(spark, plain) == clean_of(spark, bucketed) and len(clean_of(spark, plain)) == 22
     assert sorted(d for d in os.listdir(bucketed.clean) if d.startswith("file_bucket="))
+
+
+def test_manifest_tracks_loaded_files_and_survives_a_missed_update(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(str(landing), "2026-09-01/a.jsonl", ['{"agent":"x"}'])
+    wh = Warehouse(str(tmp_path / "wh"))
+    prefix = "file:" + str(landing) + "/"
+
+    def run(at):
+        return jobs.ingest_landing(spark, str(landing), wh.raw, at, "agent_runtime", prefix, ROOT, wh.files)
+
+    assert run(T0) == 1
+    assert [r.source_file for r in spark.read.parquet(wh.files).collect()] == [ROOT + "2026-09-01/a.jsonl"]
+    # A run that appended to raw and stopped before updating the manifest.
+    later = T0 + dt.timedelta(days=1)
+    raw_rows(spark, ['{"agent":"y"}'], source_file=ROOT + "2026-09-02/b.jsonl", at=later).write.mode(
+        "append").parquet(wh.raw)
+    land(str(landing), "2026-09-02/b.jsonl", ['{"agent":"y"}'])
+    land(str(landing), "2026-09-03/c.jsonl", ['{"agent":"z"}'])
+    assert run(later + dt.timedelta(days=1)) == 1
+    assert sorted(r.source_file for r in spark.read.parquet(wh.files).collect()) == [
+        ROOT + "2026-09-01/a.jsonl", ROOT + "2026-09-02/b.jsonl", ROOT + "2026-09-03/c.jsonl"]
+    assert spark.read.parquet(wh.raw).count() == 3
