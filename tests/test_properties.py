@@ -89,3 +89,4 @@ def test_flagship_plan_parses_once_and_shuffles_twice(spark, data_dir):
     assert plan.count("from_json(") == 1
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Exchange rangepartitioning") == 1
+    assert "ReadSchema: struct<raw_payload:string,source_file:string>" in plan
