@@ -90,3 +90,35 @@ def test_flagship_plan_parses_once_and_shuffles_twice(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Exchange rangepartitioning") == 1
     assert "ReadSchema: struct<raw_payload:string,source_file:string>" in plan
+
+
+keys = st.sampled_from([f"k{i}" for i in range(6)])
+stamps = st.integers(0, 5)
+
+
+@FAST
+@given(st.lists(st.tuples(keys, stamps), max_size=12), st.lists(st.tuples(keys, stamps), max_size=12))
+def test_upsert_matches_a_dictionary_merge(spark, target_rows, source_rows):
+    import datetime as dt
+
+    from runlake.operators.merge import upsert
+
+    base = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    schema = "record_id string, ingested_at timestamp, side string"
+
+    def frame(rows, side):
+        return spark.createDataFrame([(k, base + dt.timedelta(hours=h), side) for k, h in rows], schema)
+
+    merged = upsert(frame(target_rows, "t"), frame(source_rows, "s"))
+    want = {}
+    for side, rows in (("t", target_rows), ("s", source_rows)):
+        latest = {}
+        for k, h in rows:
+            latest[k] = max(latest.get(k, h), h)
+        for k, h in latest.items():
+            want[k] = (h, side)
+    got = {r.record_id: (int((r.ingested_at - base.replace(tzinfo=None)).total_seconds() // 3600), r.side)
+           for r in merged.collect()}
+    assert merged.count() == len(got) == len(want)
+    assert got == want
+    assert sorted(map(tuple, upsert(merged, frame(source_rows, "s")).collect())) == sorted(map(tuple, merged.collect()))
