@@ -50,12 +50,12 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     """The shard of each document and its place there; all shards hold nearly the same bytes."""
     docs = documents(spark, folder)
     plan = sharding.plan_shards(docs, ["lang", "n_chars"], shards=shards)
-    rows = docs.select(
+    rows = plan.assign(docs).select(
         "doc_id",
         sharding.size_in_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        plan.shard().alias("shard"),
+        "shard",
     )
     numbered = sharding.numbered(checkpointed(rows), ["doc_id", "text_crc32", "size"])
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -47,21 +47,17 @@ class _Node:
 
 @dataclass
 class ShardPlan:
-    """The tree; ``shard`` gives the shard of a row of the same documents."""
+    """The tree, and each dimension's position as an expression over the documents' columns."""
 
     dimensions: list[Column]
     root: _Node
 
-    def shard(self) -> Column:
-        """Shard number from 0, as an expression over the documents' own columns."""
-        return _leaf(self.root, [_place(d) for d in self.dimensions], 0)
-
-
-def _leaf(node: _Node, places: list[Column], first: int) -> Column:
-    if not node.below:
-        return F.lit(first)
-    low, high = node.below
-    return F.when(places[node.dimension] < node.cut, _leaf(low, places, first)).otherwise(_leaf(high, places, first + low.leaves))
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with each row's ``shard``, a number from 0."""
+        names = [f"_place{k}" for k in range(len(self.dimensions))]
+        placed = docs.withColumns({n: _place(d) for n, d in zip(names, self.dimensions, strict=True)})
+        shards = _ends(self.root)
+        return placed.withColumn("shard", _end_of(self.root, [F.col(n) for n in names], shards)).drop(*names)
 
 
 def _ends(node: _Node) -> list[_Node]:
@@ -108,7 +104,7 @@ def plan_shards(
     root = _Node(leaves, total)
     while max(n.leaves for n in _ends(root)) > 1:
         level = _ends(root)
-        rows_now = rows.withColumn("_node", _end_of(root, [F.col(n) for n in names], level))
+        rows_now = checkpointed(rows.withColumn("_node", _end_of(root, [F.col(n) for n in names], level)))
         spread = {
             r["_node"]: [r[f"w{k}"] for k in range(len(names))]
             for r in rows_now.groupBy("_node").agg(*[(F.max(n) - F.min(n)).alias(f"w{k}") for k, n in enumerate(names)]).collect()
@@ -123,14 +119,14 @@ def plan_shards(
 
 def _find_cuts(rows: DataFrame, names: list[str], level: list[_Node], small: float) -> None:
     """Sets the cut of each node of ``level``, one digit of its place at a time, for all at once."""
-    place = F.coalesce(*[F.when(F.col("_node") == k, F.col(names[n.dimension])) for k, n in enumerate(level)])
+    by_node = lambda values: F.get(F.array(*[F.lit(v).cast("long") for v in values]), F.col("_node"))
+    place = F.get(F.array(*names), by_node([n.dimension for n in level]).cast("int"))
     rows = rows.select("_node", "_size", place.alias("place"))
     prefix = {k: 0 for k, n in enumerate(level) if n.leaves > 1}
     below = dict.fromkeys(prefix, 0)
     for digit in range(_DIGITS):
         shift = (_DIGITS - 1 - digit) * _BITS
-        high = F.shiftright("place", shift + _BITS)
-        inside = F.coalesce(*[F.when(F.col("_node") == k, high == p) for k, p in prefix.items()], F.lit(False))
+        inside = F.shiftright("place", shift + _BITS) == by_node([prefix.get(k, -1) for k in range(len(level))])
         cell = F.shiftright("place", shift).bitwiseAND(_CELLS - 1).alias("cell")
         cells: dict[int, list[tuple[int, int]]] = {}
         for r in rows.where(inside).groupBy("_node", cell).agg(F.sum("_size").alias("w")).collect():
