@@ -8,6 +8,7 @@ sequences may be open, the fullest one is closed.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,31 +24,41 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 REMEMBERED_WORDS = 1_500_000
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _WordIds(dict):
     """Token ids of space-separated chunks of text, as little-endian 32-bit integers.
 
     The tokenizer never joins text across white space, so a text's ids are those of its chunks.
     A closing punctuation mark after a letter or digit is a token of its own, so the word before
-    it is looked up alone; lower-case ASCII words go straight to the tokenizer's word model.
+    it is looked up alone. Words of Latin letters, whose lower case doesn't depend on what stands
+    around them, go straight to the tokenizer's word model.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if chunk.isascii() and (low := chunk.lower()) != chunk:
-            found = self[low]
-        elif len(chunk) > 1 and chunk[-1] in ".,;:!?|" and chunk[-2].isalnum():
+        if len(chunk) > 1 and chunk[-1] in ".,;:!?|" and chunk[-2].isalnum():
             found = self[chunk[:-1]] + self[chunk[-1]]
-        elif chunk.isascii() and chunk.isalpha():
-            found = np.array([t.id for t in self.model.tokenize(chunk)], "<u4").tobytes()
+        elif chunk.isalpha() and max(chunk) < "\u0250" and "\u0130" not in chunk:
+            low = chunk.lower()
+            if low != chunk:
+                found = self[low]
+            else:
+                word = low if low.isascii() else self.as_bytes(low)[0][0]
+                found = _bytes([t.id for t in self.model.tokenize(word)])
         else:
-            found = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            found = _bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         self[chunk] = found
         return found
 
@@ -67,15 +78,14 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
     """
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
+    end = _bytes([end_id])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of = _word_ids(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                chunks = (text or "").replace("\n", " ").split(" ")
-                ids = b"".join([ids_of[c] for c in chunks if c]) + end
+                ids = b"".join(map(ids_of.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row = (doc_id, k, at // 4, len(part) // 4, zlib.crc32(part))
