@@ -53,17 +53,30 @@ RECORD_KEY_SEPARATOR = "||"
 # Landing root that agent runtimes write to; record keys relative to it move with the data.
 DEFAULT_LANDING_ROOT = "file:/mnt/landing/agent_runs/"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "timestampFormat": ISO_INSTANT_FORMAT}
+# Strict JSON: no single quotes and no NaN or Infinity.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(column: str | Column, schema: StructType) -> Column:
     """Parse a JSON line into a struct; unreadable input gives NULL fields, never an error.
 
     A field is NULL when the line is not one JSON object, the key is absent or null, or the
-    value does not fit the declared type. Other fields of the same line are kept.
+    value does not fit the declared type. Other fields of the same line are kept. A timestamp is
+    read from ISO-8601 text only; a number is not taken for seconds since 1970.
     """
     col = F.col(column) if isinstance(column, str) else column
-    return F.from_json(col, schema, _JSON_OPTIONS)
+    times = [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
+    if not times:
+        return F.from_json(col, schema, _JSON_OPTIONS)
+    as_text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in schema.fields])
+
+    def with_times(parsed: Column) -> Column:
+        for name in times:
+            parsed = parsed.withField(name, F.try_to_timestamp(parsed.getField(name), F.lit(ISO_INSTANT_FORMAT)))
+        return parsed
+
+    # Inside transform() the parsed line is a variable, so it is parsed once however often it is used.
+    return F.get(F.transform(F.array(F.from_json(col, as_text, _JSON_OPTIONS)), with_times), F.lit(0))
 
 
 def conformed_fields(
@@ -84,10 +97,6 @@ def relative_path(source_file: str | Column = "source_file", root: str = DEFAULT
     return F.when(sf.startswith(root), sf.substr(F.lit(len(root) + 1), F.length(sf))).otherwise(sf)
 
 
-# A complete JSON scalar: null, true, false, a number or a string (RFC 8259 grammar).
-_JSON_SCALAR = r'^\s*(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\]|\\.)*")\s*$'
-
-
 def is_json_object(line: str | Column = "raw_payload") -> Column:
     """True when the line reads as a JSON object (its key list exists)."""
     return F.json_object_keys(_col(line)).isNotNull()
@@ -104,7 +113,8 @@ def corrupt_record(line: str | Column = "raw_payload") -> Column:
         (F.trim(c) == "")
         | F.json_object_keys(c).isNotNull()
         | F.json_array_length(c).isNotNull()
-        | c.rlike(_JSON_SCALAR)
+        # A scalar is the only item of the array that brackets around it make.
+        | F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
     )
     return F.when(~well_formed, c)
 
@@ -132,6 +142,9 @@ def json_value_kinds(line: str | Column, fields: list[str]) -> dict[str, Column]
             .when(kind.startswith("ARRAY"), "array")
             .when(texts.getField(f).rlike(r"^-?[0-9]+$"), "integer")
             .when(kind.isNotNull(), "fraction")
+            # No variant holds an object with a repeated key; its text still shows what it is.
+            .when(texts.getField(f).startswith("{"), "object")
+            .when(texts.getField(f).startswith("["), "array")
             .otherwise("null"),
         )
     return out

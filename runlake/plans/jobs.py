@@ -13,7 +13,6 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from runlake.functions.payload import utc_date
 from runlake.functions.rules import TAG_COLUMN, all_pass
@@ -85,10 +84,10 @@ def _laid_out(wh: Warehouse, rows: DataFrame) -> tuple[DataFrame, list[str] | No
     return rows.select(*CLEAN_COLUMNS).withColumn(BUCKET, file_bucket(wh.clean_buckets)), [BUCKET]
 
 
-def write_clean(spark: SparkSession, wh: Warehouse, rows: DataFrame, reads_target: bool = True) -> None:
+def write_clean(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
     """Replace the whole clean table with ``rows``."""
     laid, parts = _laid_out(wh, rows)
-    replace(laid, wh.clean, partition_by=parts, reads_target=reads_target)
+    replace(laid, wh.clean, partition_by=parts)
 
 
 def append_clean(wh: Warehouse, rows: DataFrame) -> None:
@@ -132,69 +131,28 @@ def ingest_landing(
     source_system: str = DEFAULT_SOURCE_SYSTEM,
     uri_prefix: str | None = None,
     as_prefix: str | None = None,
-    manifest_path: str | None = None,
 ) -> int:
     """Append every landing file not yet in the raw table; returns the number of rows added.
 
     Landed files are immutable: a file whose URI already occurs in raw is skipped whole, so a
     second run over the same folder adds nothing. The row count comes from an observation on
-    the write itself, not from a second scan. With ``manifest_path`` the set of loaded files
-    comes from a per-file manifest instead of a scan of all raw (see ``loaded_files``).
+    the write itself, not from a second scan.
     """
     at = run_time or run_time_now()
     rows = with_lineage(read_lines(spark, landing_path, uri_prefix, as_prefix), at, source_system)
     if table_exists(spark, raw_path):
-        rows = rows.join(loaded_files(spark, raw_path, manifest_path), "source_file", "left_anti")
+        rows = rows.join(loaded_files(spark, raw_path), "source_file", "left_anti")
     obs = Observation("ingest")
     append(rows.select(*RAW_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")), raw_path)
-    if manifest_path is not None:
-        sync_manifest(spark, raw_path, manifest_path)
     return int(obs.get["rows"])
 
 
-MANIFEST_SCHEMA = StructType(
-    [StructField("source_file", StringType()), StructField("ingested_at", TimestampType())]
-)
-
-
-def loaded_files(spark: SparkSession, raw_path: str, manifest_path: str | None = None) -> DataFrame:
-    """Distinct source files the raw table holds.
+def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The source files that the raw table holds rows of, whenever they were loaded.
 
-    Without a manifest this is a distinct over raw's ``source_file`` column. With one, it is the
-    manifest's files plus the files of raw rows loaded after the manifest's latest load time;
-    that filter on ``ingested_at`` is pushed into the Parquet scan, so only recent row groups
-    are read. A run that appended to raw but stopped before updating the manifest is still
-    seen, because its rows are newer than the manifest.
+    This reads one dictionary-encoded column of raw and sums it up before the shuffle.
     """
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    if manifest_path is None or not table_exists(spark, manifest_path):
-        return raw.select("source_file").distinct()
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
-    recent = _newer_than(raw, _watermark(manifest))
-    return manifest.select("source_file").unionByName(recent.select("source_file")).distinct()
-
-
-def sync_manifest(spark: SparkSession, raw_path: str, manifest_path: str) -> None:
-    """Append to the manifest one row per raw file it lacks, with the file's latest load time."""
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    if table_exists(spark, manifest_path):
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
-        raw = _newer_than(raw, _watermark(manifest))
-        known = manifest.select("source_file")
-    else:
-        known = spark.createDataFrame([], MANIFEST_SCHEMA).select("source_file")
-    files = raw.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
-    append(files.join(known, "source_file", "left_anti").select(*MANIFEST_SCHEMA.fieldNames()), manifest_path)
-
-
-def _watermark(manifest: DataFrame) -> int | None:
-    """Latest load time in the manifest, as epoch microseconds (one value)."""
-    return manifest.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-
-
-def _newer_than(raw: DataFrame, mark_us: int | None) -> DataFrame:
-    # A literal bound on the column itself, so the filter reaches the Parquet scan.
-    return raw if mark_us is None else raw.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(mark_us)))
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select("source_file").distinct()
 
 
 # ---------------------------------------------------------------------------------------------
@@ -265,7 +223,7 @@ def kpi_overwrite(spark: SparkSession, wh: Warehouse, run_time: datetime | None
     at = run_time or run_time_now()
     table = kpis(latest_by_key(read_clean(spark, wh)), computed_at=at).select(*KPI_COLUMNS)
     obs = Observation("kpi")
-    replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi, reads_target=False)
+    replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi)
     return int(obs.get["rows"])
 
 
@@ -286,7 +244,7 @@ def files_to_kpis(
 ) -> CleanReport:
     """One run from landing files to KPIs with one run time; a tripped gate stops before KPIs."""
     at = run_time or run_time_now()
-    ingest_landing(spark, landing_path, wh.raw, at, source_system, uri_prefix, as_prefix, wh.files)
+    ingest_landing(spark, landing_path, wh.raw, at, source_system, uri_prefix, as_prefix)
     report = clean_stage(spark, wh, at, spec, raise_on_gate=True)
     kpi_overwrite(spark, wh, at)
     return report
@@ -327,8 +285,8 @@ def replay_from_raw(
     try:
         clean = latest_by_key(split_valid(t).select(*CLEAN_COLUMNS))
         quarantine = latest_by_key(split_quarantine(t, at).select(*QUARANTINE_COLUMNS))
-        write_clean(spark, wh, clean, reads_target=False)
-        replace(quarantine, wh.quarantine, reads_target=False)
+        write_clean(spark, wh, clean)
+        replace(quarantine, wh.quarantine)
     finally:
         t.unpersist()
 

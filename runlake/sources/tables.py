@@ -16,21 +16,8 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet``, spread over the cores when it is small."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A table held in one or two large row groups is read by one or two tasks, which then do
-    all the JSON parsing alone. A large table has far more splits than cores and is returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A table stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,12 +41,12 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def create(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as a new table when none exists at ``path``; returns whether it wrote."""
-    if table_exists(df.sparkSession, path):
-        return False
-    df.write.mode("errorifexists").parquet(path)
-    return True
+class ReplaceError(RuntimeError):
+    """A table could not be replaced; ``staged`` names the folder with its complete new rows."""
+
+    def __init__(self, path: str, staged: str):
+        super().__init__(f"replacing {path} failed; its complete new rows are kept in {staged}")
+        self.staged = staged
 
 
 def replace(
@@ -67,42 +54,31 @@ def replace(
     path: str,
     partition_by: list[str] | None = None,
     layout: Callable[[DataFrame], DataFrame] | None = None,
-    reads_target: bool = True,
     only_partitions: bool = False,
 ) -> None:
     """Replace the table's data and schema with ``df``, which may read the table itself.
 
-    The rows are written once to a staging folder of this run, then copied over the table,
-    then the staging folder is removed. A failure before the copy leaves the table as it was.
-    ``layout`` reshapes the staged rows (e.g. range-partitions them) just before the final write.
-    A caller whose ``df`` does not read the table passes ``reads_target=False`` and the rows
-    are written over the table directly, in one pass. With ``only_partitions`` only the
-    partitions that ``df`` holds rows for are replaced (dynamic partition overwrite).
+    The rows are computed once, into a staging folder of this run; a failure there leaves the
+    table as it was. Only complete rows are then copied over the table. Should that copy fail,
+    the staging folder stays and ``ReplaceError`` names it, so no version is ever lost. It is
+    removed once the table is whole. ``layout`` reshapes the staged rows (e.g. range-partitions
+    them) for the table. With ``only_partitions`` only the partitions that ``df`` holds rows for
+    are replaced (dynamic partition overwrite).
     """
     spark = df.sparkSession
-    if not reads_target:
-        shaped = layout(df) if layout is not None else df
-        writer = shaped.write.mode("overwrite")
-        if only_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return
     staging = scratch_path(spark, "stage")
     df.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    writer = (layout(staged) if layout is not None else staged).write.mode("overwrite")
+    if only_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     try:
-        staged = spark.read.parquet(staging)
-        if layout is not None:
-            staged = layout(staged)
-        writer = staged.write.mode("overwrite")
-        if only_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    finally:
-        remove_own(spark, staging)
+    except Exception as error:
+        raise ReplaceError(path, staging) from error
+    remove_own(spark, staging)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -166,8 +142,3 @@ class Warehouse:
     @property
     def kpi(self) -> str:
         return self.path("agent_kpi")
-
-    @property
-    def files(self) -> str:
-        """Manifest of loaded landing files: source_file and its latest load time."""
-        return self.path("runlog_files")

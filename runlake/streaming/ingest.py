@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runlake.sources.landing import DEFAULT_SOURCE_SYSTEM, shape_lines, with_lineage
-from runlake.plans.jobs import loaded_files, sync_manifest
+from runlake.plans.jobs import loaded_files
 from runlake.sources.schemas import RAW_COLUMNS
 from runlake.sources.tables import append, table_exists
 
@@ -29,19 +29,16 @@ def landing_stream(
     return shape_lines(reader.load(landing_path), uri_prefix, as_prefix)
 
 
-def append_new_files(raw_path: str, source_system: str = DEFAULT_SOURCE_SYSTEM, manifest_path: str | None = None):
-    """A foreachBatch function that appends a batch's lines of files not yet in raw (and, with
-    ``manifest_path``, records the new files in the loaded-files manifest)."""
+def append_new_files(raw_path: str, source_system: str = DEFAULT_SOURCE_SYSTEM):
+    """A foreachBatch function that appends a batch's lines of files not yet in raw."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         at = datetime.now(timezone.utc)
         rows = with_lineage(batch, at, source_system)
         spark = batch.sparkSession
         if table_exists(spark, raw_path):
-            rows = rows.join(loaded_files(spark, raw_path, manifest_path), "source_file", "left_anti")
+            rows = rows.join(loaded_files(spark, raw_path), "source_file", "left_anti")
         append(rows.select(*RAW_COLUMNS), raw_path)
-        if manifest_path is not None:
-            sync_manifest(spark, raw_path, manifest_path)
 
     return write
 
@@ -55,12 +52,11 @@ def ingest_stream(
     uri_prefix: str | None = None,
     as_prefix: str | None = None,
     available_now: bool = True,
-    manifest_path: str | None = None,
 ) -> StreamingQuery:
     """Start loading landing files into the raw table; with ``available_now`` the query processes
     what is there and stops. Restarting from ``checkpoint`` never loads a file twice."""
     lines = landing_stream(spark, landing_path, uri_prefix, as_prefix)
-    writer = lines.writeStream.foreachBatch(append_new_files(raw_path, source_system, manifest_path)).option(
+    writer = lines.writeStream.foreachBatch(append_new_files(raw_path, source_system)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -17,7 +17,7 @@ from runlake.plans import jobs
 from runlake.plans.records import valid_records
 from runlake.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from runlake.sources.tables import Warehouse
-from tests.rows import EIGHT_LINES, T0, raw_rows
+from tests.rows import SAMPLE_LINES, T0, raw_rows
 
 ROOT = "file:/mnt/landing/agent_runs/"
 
@@ -67,7 +67,7 @@ def clean_rows(spark, wh):
 
 def test_clean_stage_is_idempotent(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES + [EIGHT_LINES[0]])
+    write_raw(spark, wh, SAMPLE_LINES + [SAMPLE_LINES[0]])
     first = jobs.clean_stage(spark, wh, T0)
     assert (first.total_rows, first.valid_rows, first.quarantined_rows, first.passed) == (9, 7, 2, True)
     once = clean_rows(spark, wh)
@@ -79,7 +79,7 @@ def test_clean_stage_is_idempotent(spark, tmp_path):
 
 def test_tripped_gate_writes_quarantine_and_leaves_clean(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES[:6])
+    write_raw(spark, wh, SAMPLE_LINES[:6])
     jobs.clean_stage(spark, wh, T0)
     before = clean_rows(spark, wh)
     later = T0 + dt.timedelta(days=1)
@@ -92,13 +92,13 @@ def test_tripped_gate_writes_quarantine_and_leaves_clean(spark, tmp_path):
 
 def test_upsert_updates_inserts_keeps_and_is_idempotent(spark):
     later = T0 + dt.timedelta(hours=1)
-    target = valid_rows_of(spark, EIGHT_LINES[:3], T0)
-    source = valid_rows_of(spark, EIGHT_LINES[2:5], later).unionByName(valid_rows_of(spark, EIGHT_LINES[4:5], T0))
+    target = valid_rows_of(spark, SAMPLE_LINES[:3], T0)
+    source = valid_rows_of(spark, SAMPLE_LINES[2:5], later).unionByName(valid_rows_of(spark, SAMPLE_LINES[4:5], T0))
     merged = upsert(target, source)
     got = {r.raw_payload: r.ingested_at for r in merged.collect()}
     assert len(got) == 5
-    assert got[EIGHT_LINES[0]] == T0.replace(tzinfo=None) and got[EIGHT_LINES[2]] == later.replace(tzinfo=None)
-    assert got[EIGHT_LINES[4]] == later.replace(tzinfo=None)
+    assert got[SAMPLE_LINES[0]] == T0.replace(tzinfo=None) and got[SAMPLE_LINES[2]] == later.replace(tzinfo=None)
+    assert got[SAMPLE_LINES[4]] == later.replace(tzinfo=None)
     assert sorted(map(tuple, upsert(merged, source).collect())) == sorted(map(tuple, merged.collect()))
     s = change_summary(target, source).first()
     assert (s.inserted_keys, s.matched_keys, s.changed_keys, s.untouched_keys) == (2, 1, 1, 2)
@@ -112,16 +112,16 @@ def valid_rows_of(spark, lines, at):
 
 def test_incremental_refresh_equals_full_recompute(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES[:4])
+    write_raw(spark, wh, SAMPLE_LINES[:4])
     jobs.clean_stage(spark, wh, T0)
     jobs.kpi_overwrite(spark, wh, T0)
-    batch = raw_rows(spark, EIGHT_LINES[3:6] + ['{"agent": "zeta", "status": "failed", "duration_ms": 9}'],
+    batch = raw_rows(spark, SAMPLE_LINES[3:6] + ['{"agent": "zeta", "status": "failed", "duration_ms": 9}'],
                      at=T0 + dt.timedelta(days=1))
     refreshed = jobs.refresh_kpis(spark, wh, batch, T0 + dt.timedelta(days=1))
     full = kpis(latest_by_key(spark.read.schema(CLEAN_SCHEMA).parquet(wh.clean)), computed_at=False)
     assert without_stamp(refreshed) == without_stamp(full)
     stamps = {r.agent_id: r.computed_at for r in refreshed.collect()}
-    assert stamps["alpha"] == T0.replace(tzinfo=None)
+    assert stamps["nächtlich-sync"] == T0.replace(tzinfo=None)
 
 
 def without_stamp(df):
@@ -130,8 +130,8 @@ def without_stamp(df):
 
 def test_replay_splits_all_keys_disjointly(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES)
-    write_raw(spark, wh, EIGHT_LINES, at=T0 + dt.timedelta(days=1))
+    write_raw(spark, wh, SAMPLE_LINES)
+    write_raw(spark, wh, SAMPLE_LINES, at=T0 + dt.timedelta(days=1))
     jobs.replay_from_raw(spark, wh, T0)
     clean = {r.record_id for r in spark.read.parquet(wh.clean).collect()}
     quarantine = {r.record_id for r in spark.read.parquet(wh.quarantine).collect()}
@@ -143,7 +143,7 @@ def test_replay_splits_all_keys_disjointly(spark, tmp_path):
 
 def test_recover_promotes_under_widened_vocabulary(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES[:6] + ['{"agent": "a", "status": "unknown", "duration_ms": 3}', "junk"])
+    write_raw(spark, wh, SAMPLE_LINES[:6] + ['{"agent": "a", "status": "unknown", "duration_ms": 3}', "junk"])
     jobs.clean_stage(spark, wh, T0)
     promoted = jobs.quarantine_recover(spark, wh, ("success", "failed", "timeout", "unknown"))
     assert [r.execution_status for r in promoted.collect()] == ["unknown"]
@@ -169,7 +169,7 @@ def test_compaction_keeps_rows_in_few_sorted_files(spark, tmp_path):
 
 def test_partitioned_write_prunes_other_dates(spark, tmp_path):
     path = str(tmp_path / "p")
-    raw = raw_rows(spark, EIGHT_LINES[:2], at=T0).unionByName(raw_rows(spark, EIGHT_LINES[2:3], at=T0 + dt.timedelta(days=3)))
+    raw = raw_rows(spark, SAMPLE_LINES[:2], at=T0).unionByName(raw_rows(spark, SAMPLE_LINES[2:3], at=T0 + dt.timedelta(days=3)))
     jobs.partitioned_write(raw, path)
     assert sorted(d for d in os.listdir(path) if d.startswith("load_date=")) == [
         "load_date=2026-09-02", "load_date=2026-09-05"]
@@ -179,14 +179,14 @@ def test_partitioned_write_prunes_other_dates(spark, tmp_path):
 
 
 def test_valid_records_collapse_copies_only_within_a_file(spark):
-    line = EIGHT_LINES[0]
+    line = SAMPLE_LINES[0]
     raw = raw_rows(spark, [line, line]).unionByName(raw_rows(spark, [line], source_file="file:/other.jsonl"))
     assert valid_records(raw).count() == 2
 
 
 def test_quarantine_table_exists_after_a_clean_batch(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    write_raw(spark, wh, EIGHT_LINES[:6])
+    write_raw(spark, wh, SAMPLE_LINES[:6])
     report = jobs.clean_stage(spark, wh, T0)
     assert report.quarantine_added == 0
     assert spark.read.parquet(wh.quarantine).count() == 0
@@ -194,7 +194,7 @@ def test_quarantine_table_exists_after_a_clean_batch(spark, tmp_path):
 
 def test_same_line_in_one_file_is_one_record_in_two_files_two(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    line = EIGHT_LINES[0]
+    line = SAMPLE_LINES[0]
     raw_rows(spark, [line, line]).unionByName(raw_rows(spark, [line], source_file="file:/other.jsonl")).write.parquet(
         wh.raw
     )
@@ -210,8 +210,8 @@ def test_bucketed_clean_table_upserts_like_a_plain_one(spark, tmp_path):
     plain = Warehouse(str(tmp_path / "plain"))
     bucketed = Warehouse(str(tmp_path / "bucketed"), clean_buckets=4)
     files = [f"file:/mnt/landing/agent_runs/2026-09-0{i}/f.jsonl" for i in range(1, 6)]
-    first = [raw_rows(spark, EIGHT_LINES[:5], source_file=f) for f in files[:3]]
-    second = [raw_rows(spark, EIGHT_LINES[3:6], source_file=f, at=T0 + dt.timedelta(days=1)) for f in files[2:]]
+    first = [raw_rows(spark, SAMPLE_LINES[:5], source_file=f) for f in files[:3]]
+    second = [raw_rows(spark, SAMPLE_LINES[3:6], source_file=f, at=T0 + dt.timedelta(days=1)) for f in files[2:]]
     for wh in (plain, bucketed):
         for batch in (first, second):
             union = batch[0]
@@ -222,24 +222,27 @@ def test_bucketed_clean_table_upserts_like_a_plain_one(spark, tmp_path):
     assert sorted(d for d in os.listdir(bucketed.clean) if d.startswith("file_bucket="))
 
 
-def test_manifest_tracks_loaded_files_and_survives_a_missed_update(spark, tmp_path):
+def test_ingest_adds_no_file_twice_whatever_the_run_times(spark, tmp_path):
     landing = tmp_path / "landing"
-    land(str(landing), "2026-09-01/a.jsonl", ['{"agent":"x"}'])
     wh = Warehouse(str(tmp_path / "wh"))
     prefix = "file:" + str(landing) + "/"
+    added = []
+    for name, at in (("a", T0), ("b", T0), ("c", T0 - dt.timedelta(days=2)), ("d", T0 + dt.timedelta(days=1))):
+        land(str(landing), f"2026-09-01/{name}.jsonl", ['{"agent":"x"}'])
+        for _ in range(2):
+            added.append(jobs.ingest_landing(spark, str(landing), wh.raw, at, "agent_runtime", prefix, ROOT))
+    assert added == [1, 0] * 4
+
+
+@pytest.mark.parametrize("parts", [None, ["k"]])
+def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path, parts):
+    from runlake.sources.tables import replace
+
+    path = str(tmp_path / "t")
+    spark.range(100).withColumn("k", F.col("id") % 3).write.partitionBy(*parts or []).parquet(path)
+    broken = spark.read.parquet(path).withColumn("id", F.when(F.col("id") == 50, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made to fail"):
+        replace(broken, path, partition_by=parts)
+    assert spark.read.parquet(path).count() == 100
 
-    def run(at):
-        return jobs.ingest_landing(spark, str(landing), wh.raw, at, "agent_runtime", prefix, ROOT, wh.files)
 
-    assert run(T0) == 1
-    assert [r.source_file for r in spark.read.parquet(wh.files).collect()] == [ROOT + "2026-09-01/a.jsonl"]
-    # A run that appended to raw and stopped before updating the manifest.
-    later = T0 + dt.timedelta(days=1)
-    raw_rows(spark, ['{"agent":"y"}'], source_file=ROOT + "2026-09-02/b.jsonl", at=later).write.mode(
-        "append").parquet(wh.raw)
-    land(str(landing), "2026-09-02/b.jsonl", ['{"agent":"y"}'])
-    land(str(landing), "2026-09-03/c.jsonl", ['{"agent":"z"}'])
-    assert run(later + dt.timedelta(days=1)) == 1
-    assert sorted(r.source_file for r in spark.read.parquet(wh.files).collect()) == [
-        ROOT + "2026-09-01/a.jsonl", ROOT + "2026-09-02/b.jsonl", ROOT + "2026-09-03/c.jsonl"]
-    assert spark.read.parquet(wh.raw).count() == 3

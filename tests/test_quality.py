@@ -11,16 +11,16 @@ from runlake.operators.metrics import kpis
 from runlake.operators.quality import QualityGateError, enforce_gate, failure_counts, quality_gate, quality_summary
 from runlake.plans.records import AGENT_LOGS, parsed, tagged, valid_records, valid_rows
 from runlake.operators.parse import parse_with_corrupt_flag
-from tests.rows import EIGHT_LINES, FILE, raw_rows
+from tests.rows import SAMPLE_LINES, FILE, raw_rows
 
 
 def tags_of(spark, lines):
     return [r.dq_failed_rules for r in tagged(raw_rows(spark, lines)).select("dq_failed_rules").collect()]
 
 
-def test_eight_line_sample(spark):
-    raw = raw_rows(spark, EIGHT_LINES)
-    tags = tags_of(spark, EIGHT_LINES)
+def test_sample_lines(spark):
+    raw = raw_rows(spark, SAMPLE_LINES)
+    tags = tags_of(spark, SAMPLE_LINES)
     assert tags[:6] == [[]] * 6
     assert tags[6] == list(RULE_NAMES)
     assert tags[7] == ["status_in_vocabulary", "duration_non_negative"]
@@ -28,9 +28,10 @@ def test_eight_line_sample(spark):
     assert (s.total_rows, s.valid_rows, s.quarantined_rows, s.quarantine_ratio) == (8, 6, 2, 0.25)
     assert quality_gate(quality_summary(tagged(raw)), 0.25).first().passed
     got = {r.agent_id: r for r in kpis(valid_records(raw)).collect()}
-    assert (got["alpha"].total_runs, got["alpha"].success_rate, got["alpha"].avg_duration_ms) == (2, 1.0, 117.5)
-    assert (got["beta"].success_runs, got["beta"].avg_duration_ms, got["beta"].p95_duration_ms) == (0, 2650.0, 5000)
-    assert (got["gamma"].avg_duration_ms, got["gamma"].max_duration_ms) == (139.0, 140)
+    sync, ledger = got["nächtlich-sync"], got["ledger"]
+    assert (sync.total_runs, sync.success_rate, sync.avg_duration_ms, sync.max_duration_ms) == (2, 0.5, 22.5, 45)
+    assert (ledger.success_runs, ledger.avg_duration_ms, ledger.p95_duration_ms) == (1, 1073741846.0, 2147483647)
+    assert set(got) == {"nächtlich-sync", "ledger", " padded ", "7"}
 
 
 def test_null_status_is_quarantined_not_lost(spark):
@@ -56,6 +57,8 @@ def test_null_status_is_quarantined_not_lost(spark):
         ("", (None, None, None)),
         ("   ", (None, None, None)),
         ("{}", (None, None, None)),
+        ("{'agent': 'a', 'duration_ms': 1}", (None, None, None)),
+        ('{"agent": "a", "duration_ms": NaN}', (None, None, None)),
     ],
 )
 def test_json_edge_cases(spark, line, expected):
@@ -79,6 +82,22 @@ def test_corrupt_flag_only_for_malformed_text(spark):
     assert got == ["plain text", '{"agent": "a"', None, None, None, None, None, None, None]
 
 
+def test_a_very_long_quoted_line_is_well_formed(spark):
+    lines = ['"' + "x" * 300_000 + '"', '"a" "b"', '1, 2', "-1.5e3", "{'agent': 'a'}"]
+    got = [r.corrupt_record for r in parse_with_corrupt_flag(raw_rows(spark, lines)).collect()]
+    assert got[:4] == [None, '"a" "b"', "1, 2", None]
+
+
+def test_a_number_is_no_start_time(spark):
+    from pyspark.sql import functions as F
+
+    from runlake.plans.records import started_at
+
+    lines = ['{"started_at": 1790000000}', '{"started_at": "2026-09-01T10:00:00Z"}', '{"started_at": "1790000000"}']
+    got = raw_rows(spark, lines).select(F.unix_seconds(started_at()).alias("s")).collect()
+    assert [r.s for r in got] == [None, 1788256800, None]
+
+
 def test_record_key_is_sha256_of_file_and_line(spark):
     line = '{"agent": "a"}'
     row = tagged(raw_rows(spark, [line])).first()
@@ -86,9 +105,9 @@ def test_record_key_is_sha256_of_file_and_line(spark):
 
 
 def test_failure_counts_include_zero_rules(spark):
-    counts = {r.rule_name: r.failures for r in failure_counts(tagged(raw_rows(spark, EIGHT_LINES)), RULE_NAMES).collect()}
+    counts = {r.rule_name: r.failures for r in failure_counts(tagged(raw_rows(spark, SAMPLE_LINES)), RULE_NAMES).collect()}
     assert counts == {"valid_json": 1, "agent_id_present": 1, "status_in_vocabulary": 2, "duration_non_negative": 2}
-    empty = failure_counts(tagged(raw_rows(spark, EIGHT_LINES[:6])), RULE_NAMES).collect()
+    empty = failure_counts(tagged(raw_rows(spark, SAMPLE_LINES[:6])), RULE_NAMES).collect()
     assert sorted(r.failures for r in empty) == [0, 0, 0, 0]
 
 

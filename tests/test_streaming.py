@@ -11,7 +11,7 @@ from runlake.sources.schemas import RAW_SCHEMA
 from runlake.sources.tables import Warehouse
 from runlake.streaming.clean import clean_stream, dedup_stream, kpi_stream, raw_stream, rule_failure_stream
 from runlake.streaming.ingest import ingest_stream
-from tests.rows import EIGHT_LINES, T0, raw_rows
+from tests.rows import SAMPLE_LINES, T0, raw_rows
 
 
 def write_run(spark, folder, n, lines, at):
@@ -41,9 +41,9 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, tmp_path):
 def test_stream_kpis_equal_batch_and_survive_restart(spark, tmp_path):
     runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
     os.makedirs(runs)
-    write_run(spark, runs, 1, EIGHT_LINES[:4], T0)
+    write_run(spark, runs, 1, SAMPLE_LINES[:4], T0)
     kpi_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
-    write_run(spark, runs, 2, EIGHT_LINES[2:], T0 + dt.timedelta(days=1))
+    write_run(spark, runs, 2, SAMPLE_LINES[2:], T0 + dt.timedelta(days=1))
     kpi_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
     all_raw = spark.read.schema(RAW_SCHEMA).parquet(runs)
     batch = kpis(valid_records(all_raw), computed_at=False)
@@ -53,8 +53,8 @@ def test_stream_kpis_equal_batch_and_survive_restart(spark, tmp_path):
 def test_rule_counts_and_dedup_streams(spark, tmp_path):
     runs = str(tmp_path / "runs")
     os.makedirs(runs)
-    write_run(spark, runs, 1, EIGHT_LINES, T0)
-    write_run(spark, runs, 2, EIGHT_LINES[5:], T0 + dt.timedelta(days=1))
+    write_run(spark, runs, 1, SAMPLE_LINES, T0)
+    write_run(spark, runs, 2, SAMPLE_LINES[5:], T0 + dt.timedelta(days=1))
     counts_out, dedup_out = str(tmp_path / "counts"), str(tmp_path / "dedup")
     rule_failure_stream(raw_stream(spark, runs), counts_out, str(tmp_path / "c1")).awaitTermination()
     got = {r.rule_name: r.failures for r in spark.read.parquet(counts_out).collect()}
@@ -67,8 +67,8 @@ def test_rule_counts_and_dedup_streams(spark, tmp_path):
 def test_clean_stream_gates_each_batch(spark, tmp_path):
     runs = str(tmp_path / "runs")
     os.makedirs(runs)
-    write_run(spark, runs, 1, EIGHT_LINES[:6], T0)
-    write_run(spark, runs, 2, ["junk 1", "junk 2", EIGHT_LINES[0]], T0 + dt.timedelta(days=1))
+    write_run(spark, runs, 1, SAMPLE_LINES[:6], T0)
+    write_run(spark, runs, 2, ["junk 1", "junk 2", SAMPLE_LINES[0]], T0 + dt.timedelta(days=1))
     wh = Warehouse(str(tmp_path / "wh"))
     ckpt = str(tmp_path / "ckpt")
     reports = []
@@ -84,12 +84,12 @@ def test_clean_stream_gates_each_batch(spark, tmp_path):
 def test_dedup_stream_emits_no_key_twice_across_a_restart(spark, tmp_path):
     runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
     os.makedirs(runs)
-    write_run(spark, runs, 1, EIGHT_LINES[:5], T0)
+    write_run(spark, runs, 1, SAMPLE_LINES[:5], T0)
     dedup_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
-    write_run(spark, runs, 2, EIGHT_LINES[3:], T0 + dt.timedelta(days=1))
+    write_run(spark, runs, 2, SAMPLE_LINES[3:], T0 + dt.timedelta(days=1))
     dedup_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert len(rows) == len({r.record_id for r in rows}) == 8
     first = {r.raw_payload: r.ingested_at for r in rows}
-    assert first[EIGHT_LINES[3]] == T0.replace(tzinfo=None)
-    assert first[EIGHT_LINES[7]] == (T0 + dt.timedelta(days=1)).replace(tzinfo=None)
+    assert first[SAMPLE_LINES[3]] == T0.replace(tzinfo=None)
+    assert first[SAMPLE_LINES[7]] == (T0 + dt.timedelta(days=1)).replace(tzinfo=None)
