@@ -55,6 +55,16 @@ def _shared(spark: SparkSession) -> str:
         return shared_dir(spark)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Has the session send at most ``rows`` rows at once to Python, as texts can be long.
+
+    A lower setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, the measure of how finely to deal rows out."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlake.llm.common import limit_batches
+
 NO_LANGUAGE = "und"
 _GAPS = regex.compile(r"\P{L}+")
 
@@ -43,6 +45,7 @@ def learn(labelled: DataFrame, length: int = 400, texts_per_language: int = 2000
     About ``texts_per_language`` texts of each language are read, chosen by a hash of the text;
     all of them where there are fewer. Only the profiles reach the driver.
     """
+    limit_batches(labelled.sparkSession)
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:

@@ -19,9 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlake.llm.common import limit_batches
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a task remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -92,7 +94,9 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
                     rows.append((*row, np.frombuffer(part, "<u4").astype("int32")) if with_ids else row)
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
             yield out.astype({"doc_id": "Int64"})
+        ids_of.clear()  # the worker lives on, and its memory is needed by other tasks
 
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids array<int>" * with_ids)
 
 
