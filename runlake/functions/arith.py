@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 def ratio_half_up(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
     """``numerator / denominator`` rounded half-up to ``places`` decimals from the exact quotient.
 
-    Computed as ``(2 * 10^p * n + d) div (2 * d) / 10^p`` in 38-digit integer arithmetic for
-    non-negative integer inputs, so binary rounding of the quotient can never move a value
-    across a half point. NULL when the denominator is 0 or NULL.
+    Computed from the integer part of ``(2 * 10^p * n + d) / (2 * d)`` in 38-digit arithmetic
+    for non-negative integer inputs, so binary rounding of the quotient can never move a value
+    across a half point, and sums beyond 64 bits are fine. NULL when the denominator is 0 or NULL.
     """
     n = _col(numerator).cast("decimal(38,0)")
     d = _col(denominator).cast("decimal(38,0)")
     scale = 10**places
-    scaled = integral_div(n * F.lit(2 * scale) + d, d * F.lit(2))
+    top, bottom = n * F.lit(2 * scale) + d, d * F.lit(2)
+    scaled = (top - top % bottom) / bottom
     return F.when(d > 0, scaled.cast("double") / F.lit(float(scale)))
 
 

@@ -226,16 +226,18 @@ def token_usage(
     records: DataFrame, by: Sequence[str] = ("agent_id", "run_date"), status: str = "execution_status"
 ) -> DataFrame:
     """Runs, input and output tokens per group, and total tokens per successful run
-    (rounded half-up to 2 places; NULL for a group without a successful run)."""
-    tokens = F.coalesce(F.col("tokens_in"), F.lit(0)) + F.coalesce(F.col("tokens_out"), F.lit(0))
+    (rounded half-up to 2 places; NULL for a group without a successful run).
+
+    Token sums are ``decimal(38,0)``, so a line with an absurd count cannot overflow them."""
+    sent, received = (F.col(c).cast("decimal(20,0)") for c in ("tokens_in", "tokens_out"))
     agg = records.groupBy(*by).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col(status) == "success").alias("success_runs"),
-        F.sum("tokens_in").cast("long").alias("tokens_in"),
-        F.sum("tokens_out").cast("long").alias("tokens_out"),
-        F.sum(tokens).cast("long").alias("_tokens"),
+        F.sum(sent).cast("decimal(38,0)").alias("tokens_in"),
+        F.sum(received).cast("decimal(38,0)").alias("tokens_out"),
     )
-    return agg.withColumn("tokens_per_success", ratio_half_up("_tokens", "success_runs")).drop("_tokens")
+    tokens = F.coalesce("tokens_in", F.lit(0)) + F.coalesce("tokens_out", F.lit(0))
+    return agg.withColumn("tokens_per_success", ratio_half_up(tokens, "success_runs"))
 
 
 def error_signatures(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlake.functions.payload import (
@@ -182,7 +182,7 @@ def token_usage_by_agent_day(spark: SparkSession, folder: str) -> DataFrame:
 def error_signature_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and timed-out records grouped by the first line of their error text, for triage of
     recurring failures; records: the count, agents: distinct agents hit."""
-    records = valid_records(raw_table(spark, folder), extra={"error": payload_field("error")})
+    records = valid_records(raw_table(spark, folder), extra={"error": F.substring_index(payload_field("error"), "\n", 1)})
     return metrics.error_signatures(records)
 
 
@@ -352,10 +352,17 @@ def raw_clean_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case by Unicode's simple mapping: each character alone gives one character, whatever
+    stands around it (a capital sigma at a word's end becomes the usual small one)."""
+    characters = F.regexp_extract_all(F.replace(text, F.lit("\u0130"), F.lit("i")), F.lit("(?s)(.)"), F.lit(1))
+    return F.array_join(F.transform(characters, F.lower), "")
+
+
 def agent_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Agent spellings that differ only by case or surrounding spaces."""
     per_agent = valid_records(raw_table(spark, folder)).groupBy("agent_id").agg(F.count(F.lit(1)).alias("records"))
-    norm = per_agent.withColumn("normalized", F.lower(F.trim(F.col("agent_id"))))
+    norm = per_agent.withColumn("normalized", simple_lower(F.trim(F.col("agent_id"))))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return norm.withColumn("_k", spellings).filter(F.col("_k") >= 2).select("normalized", "agent_id", "records")
 

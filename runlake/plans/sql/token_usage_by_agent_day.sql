@@ -12,6 +12,6 @@
   FROM rec GROUP BY agent_id, run_date
 )
 SELECT agent_id, run_date, CAST(runs AS BIGINT) AS runs, CAST(success_runs AS BIGINT) AS success_runs,
-  CAST(tokens_in AS BIGINT) AS tokens_in, CAST(tokens_out AS BIGINT) AS tokens_out,
+  CAST(tokens_in AS DECIMAL(38,0)) AS tokens_in, CAST(tokens_out AS DECIMAL(38,0)) AS tokens_out,
   CASE WHEN success_runs > 0 THEN ((200 * tokens + success_runs) // (2 * success_runs)) / 100 END AS tokens_per_success
 FROM agg

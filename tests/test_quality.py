@@ -134,6 +134,26 @@ def test_rounding_is_half_up_from_exact_quotient(spark):
     assert df.select(ratio_half_up(F.lit(1), F.lit(0)).alias("v")).first().v is None
 
 
+def test_token_sums_beyond_64_bits(spark):
+    from runlake.operators.metrics import token_usage
+
+    most = 2**63 - 1
+    rows = [("a", 1, "success", most, most), ("a", 1, "failed", most, None), ("b", 1, "success", None, None)]
+    df = spark.createDataFrame(rows, "agent_id string, run_date int, execution_status string, tokens_in long, tokens_out long")
+    got = {r.agent_id: (r.tokens_in, r.tokens_out, r.tokens_per_success) for r in token_usage(df).collect()}
+    assert got == {"a": (2 * most, most, float(3 * most)), "b": (None, None, 0.0)}
+
+
+def test_simple_lower_case(spark):
+    from pyspark.sql import functions as F
+
+    from runlake.plans.reports import simple_lower
+
+    names = ["ΟΔΟΣ", "İx", "Agent-7\n", "\U00010400z", "", None]
+    got = [r.v for r in spark.createDataFrame([(n,) for n in names], "n string").select(simple_lower(F.col("n")).alias("v")).collect()]
+    assert got == ["οδοσ", "ix", "agent-7\n", "\U00010428z", "", None]
+
+
 def test_extra_rules_from_sql_follow_the_built_in_ones(spark):
     from runlake.plans.records import LogSpec
 
