@@ -184,23 +184,22 @@ def rolling_success(
 
 def activity_sessions(
     records: DataFrame, gap_minutes: int = 30, agent: str = "agent_id", at: str = "started_at",
-    status: str = "execution_status", bucket_minutes: int = 60,
+    status: str = "execution_status",
 ) -> DataFrame:
     """Sessions of each agent's run starts; a start more than ``gap_minutes`` after the previous
     one opens a new session (exactly the gap stays in it).
 
     Two phases, so that no agent's runs meet in one task:
 
-    1. Within each (agent, time bucket) Spark's session windows build partial sessions: each
-       start opens a window of the gap plus one microsecond and overlapping windows merge.
-       The rows of a busy agent spread over many buckets and are combined map-side.
-    2. Partial sessions (far fewer than runs) are stitched per agent: one starts a new session
-       when its first start is more than the gap after the previous partial's last start.
+    1. Time is cut into cells as wide as the gap. Starts in one cell always share a session, so a
+       cell needs only its first and last start and its counts, which are combined map-side.
+    2. The cells (one per gap of time at most, however many runs) are stitched per agent: one starts a new session
+       when its first start is more than the gap after the previous cell's last start.
     """
     gap_us = gap_minutes * 60_000_000
-    bucket = F.floor(F.unix_micros(F.col(at)) / F.lit(bucket_minutes * 60_000_000))
+    cell = F.floor(F.unix_micros(F.col(at)) / F.lit(gap_us))
     partial = (
-        records.groupBy(agent, bucket.alias("_b"), F.session_window(F.col(at), f"{gap_us + 1} microseconds"))
+        records.groupBy(agent, cell.alias("_cell"))
         .agg(
             F.min(at).alias("_start"),
             F.max(at).alias("_end"),

@@ -27,7 +27,8 @@ from runlake.operators.quality import (
     split_valid,
     tag_failed_rules,
 )
-from runlake.plans.records import AGENT_LOGS, LogSpec, parsed, tagged
+from runlake.operators.runs import latest_delivery
+from runlake.plans.records import AGENT_LOGS, LogSpec, parsed, tagged, with_fields
 from runlake.sources.landing import DEFAULT_SOURCE_SYSTEM, read_lines, with_lineage
 from runlake.sources.schemas import (
     CLEAN_COLUMNS,
@@ -39,7 +40,16 @@ from runlake.sources.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
 )
-from runlake.sources.tables import Warehouse, append, read_or_empty, replace, shared_dir, table_exists
+from runlake.sources.tables import (
+    SchemaMismatch,
+    Warehouse,
+    append,
+    append_matching,
+    read_or_empty,
+    replace,
+    shared_dir,
+    table_exists,
+)
 
 
 @dataclass(frozen=True)
@@ -101,9 +111,9 @@ def upsert_into_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) ->
     Creates the table when absent. With a bucketed layout only the buckets of the batch's
     files are read, merged and overwritten; their number is at most ``clean_buckets``.
     """
-    src = latest_by_key(source.select(*CLEAN_COLUMNS))
+    src = source.select(*CLEAN_COLUMNS)
     if not table_exists(spark, wh.clean):
-        laid, parts = _laid_out(wh, src)
+        laid, parts = _laid_out(wh, latest_by_key(src))
         append(laid, wh.clean, partition_by=parts)
         return
     if wh.clean_buckets is None:
@@ -155,6 +165,28 @@ def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select("source_file").distinct()
 
 
+def append_deliveries(spark: SparkSession, raw_path: str, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """Offer whole deliveries to the raw table in turn; those with other columns are refused.
+
+    Returns one row per delivery: whether it was accepted, the columns at fault, the rows it added
+    and the rows that the table then holds.
+    """
+    report = []
+    for name, rows in deliveries.items():
+        extra, missing, wrong, added = [], [], [], 0
+        try:
+            added = append_matching(rows, raw_path)
+        except SchemaMismatch as refused:
+            extra, missing, wrong = refused.extra, refused.missing, refused.wrong_types
+        fits = not (extra or missing or wrong)
+        report.append((name, fits, extra, missing, wrong, added, spark.read.parquet(raw_path).count()))
+    return spark.createDataFrame(
+        report,
+        "delivery string, accepted boolean, extra_columns array<string>, missing_columns array<string>, "
+        "wrong_types array<string>, appended_rows bigint, table_rows bigint",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Clean
 
@@ -206,6 +238,23 @@ def clean_stage(
     return clean_batch(spark, wh, raw, run_time, spec, raise_on_gate)
 
 
+def clean_by_field(
+    spark: SparkSession, wh: Warehouse, raw: DataFrame, key: str = "run_id", run_time: datetime | None = None,
+    spec: LogSpec = AGENT_LOGS,
+) -> DataFrame:
+    """Build a clean table with one row per value of the payload field ``key``, not per line.
+
+    Deliveries of one run by several writers become one row, the latest loaded (``run_key`` is the
+    field's value, or the record_id where the line has none). Rejects are appended to quarantine.
+    The table is stored as ``runlog_clean_by_<key>`` and returned; there is no gate.
+    """
+    rows = tagged(raw, with_fields(key, spec=spec))
+    quarantine_append(spark, wh, split_quarantine(rows, run_time or run_time_now()))
+    path = wh.path(f"runlog_clean_by_{key}")
+    replace(latest_delivery(split_valid(rows), key, CLEAN_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
 def clean_first_load(spark: SparkSession, wh: Warehouse, raw: DataFrame, spec: LogSpec = AGENT_LOGS) -> bool:
     """Create the clean table from the valid, deduplicated records when it does not exist yet."""
     if table_exists(spark, wh.clean):
@@ -264,8 +313,8 @@ def refresh_kpis(
     valid = latest_by_key(split_valid(tagged(batch, spec)).select(*CLEAN_COLUMNS))
     touched = valid.select("agent_id").distinct().checkpoint(eager=True)
     upsert_into_clean(spark, wh, valid)
-    clean = latest_by_key(read_clean(spark, wh))
-    fresh = kpis(clean.join(touched, "agent_id", "left_semi"), computed_at=at, order=False)
+    clean = latest_by_key(read_clean(spark, wh).join(touched, "agent_id", "left_semi"))
+    fresh = kpis(clean, computed_at=at, order=False)
     old = spark.read.parquet(wh.kpi)
     merged = old.join(touched, "agent_id", "left_anti").unionByName(fresh.select(*old.columns))
     replace(merged, wh.kpi)

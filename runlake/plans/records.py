@@ -7,7 +7,7 @@ the rule set and the gate limit. ``AGENT_LOGS`` is the agent-run preset.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,13 @@ class LogSpec:
 
 AGENT_LOGS = LogSpec()
 
+
+def with_fields(*names: str, spec: LogSpec = AGENT_LOGS) -> LogSpec:
+    """``spec`` with further fields of the wider payload, read in the same parse of the line."""
+    more = [f for f in EXTENDED_LOG_SCHEMA.fields if f.name in names]
+    return replace(spec, schema=StructType([*spec.schema.fields, *more]))
+
+
 CLEAN_VALUES = ("agent_id", "execution_status", "duration_ms")
 
 

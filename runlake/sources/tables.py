@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -41,6 +42,33 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+class SchemaMismatch(ValueError):
+    """Rows do not have a table's columns; the three sorted lists name those at fault."""
+
+    def __init__(self, path: str, extra: list[str], missing: list[str], wrong_types: list[str]):
+        super().__init__(
+            f"nothing appended to {path}: extra columns {extra}, missing columns {missing}, wrong types {wrong_types}"
+        )
+        self.extra, self.missing, self.wrong_types = extra, missing, wrong_types
+
+
+def append_matching(df: DataFrame, path: str) -> int:
+    """Append rows to an existing table if their columns are the table's, in any order.
+
+    Otherwise nothing is written and ``SchemaMismatch`` is raised. Whether a column may be null does
+    not matter. Returns the number of rows added.
+    """
+    table = df.sparkSession.read.parquet(path).schema
+    wanted, offered = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (table, df.schema))
+    extra, missing = sorted(offered.keys() - wanted.keys()), sorted(wanted.keys() - offered.keys())
+    wrong = sorted(c for c in wanted.keys() & offered.keys() if wanted[c] != offered[c])
+    if extra or missing or wrong:
+        raise SchemaMismatch(path, extra, missing, wrong)
+    seen = Observation("append")
+    append(df.select(*table.names).observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get["rows"])
+
+
 class ReplaceError(RuntimeError):
     """A table could not be replaced; ``staged`` names the folder with its complete new rows."""
 

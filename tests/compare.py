@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("runlog_raw", "runlog_clean", "runlog_quarantine", "runlog_landing")
+TABLES = ("runlog_raw", "runlog_clean", "runlog_quarantine", "runlog_landing", "runlog_relay")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import pytest
 
-from runlake.plans import reports
+from runlake.plans import reports, run_reports
 from runlake.plans.reference import APPROXIMATE_COLUMNS, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 SQL = reference_sql()
+JOBS = {"clean_by_run_id"}  # results of a job, compared where the job is tested
 FOLDERS = ("sf0.001", "sf0.01", "odd")
 
 
 def report_for(name: str):
-    return getattr(reports, f"{name}_query", None) or getattr(reports, name)
+    return getattr(reports, f"{name}_query", None) or getattr(reports, name, None) or getattr(run_reports, name)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(SQL.keys() - JOBS))
 def test_report_matches_reference(spark, data_dir, folder, name):
     path = str(data_dir / folder)
     assert_same_rows(report_for(name)(spark, path), path, SQL[name], ignore=APPROXIMATE_COLUMNS.get(name, ()))
