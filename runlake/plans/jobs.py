@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.functions.payload import utc_date
@@ -44,6 +44,7 @@ from runlake.sources.tables import (
     SchemaMismatch,
     Warehouse,
     append,
+    append_counted,
     append_matching,
     read_or_empty,
     replace,
@@ -100,11 +101,6 @@ def write_clean(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
     replace(laid, wh.clean, partition_by=parts)
 
 
-def append_clean(wh: Warehouse, rows: DataFrame) -> None:
-    laid, parts = _laid_out(wh, rows)
-    append(laid, wh.clean, partition_by=parts)
-
-
 def upsert_into_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> None:
     """Merge records into the clean table by record_id (see ``operators.merge.upsert``).
 
@@ -145,16 +141,13 @@ def ingest_landing(
     """Append every landing file not yet in the raw table; returns the number of rows added.
 
     Landed files are immutable: a file whose URI already occurs in raw is skipped whole, so a
-    second run over the same folder adds nothing. The row count comes from an observation on
-    the write itself, not from a second scan.
+    second run over the same folder adds nothing. The row count comes from the files' footers.
     """
     at = run_time or run_time_now()
     rows = with_lineage(read_lines(spark, landing_path, uri_prefix, as_prefix), at, source_system)
     if table_exists(spark, raw_path):
         rows = rows.join(loaded_files(spark, raw_path), "source_file", "left_anti")
-    obs = Observation("ingest")
-    append(rows.select(*RAW_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows")), raw_path)
-    return int(obs.get["rows"])
+    return append_counted(rows.select(*RAW_COLUMNS), raw_path)
 
 
 def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -211,9 +204,7 @@ def clean_batch(
         s = quality_summary(t).first()
         existing_q = read_or_empty(spark, wh.quarantine, QUARANTINE_SCHEMA)
         rejects = split_quarantine(t, at).select(*QUARANTINE_COLUMNS)
-        obs = Observation("quarantine")
-        append(append_once(existing_q, rejects).observe(obs, F.count(F.lit(1)).alias("rows")), wh.quarantine)
-        added = int(obs.get["rows"])
+        added = append_counted(append_once(existing_q, rejects), wh.quarantine)
         ratio = float(s["quarantine_ratio"])
         report = CleanReport(
             int(s["total_rows"]), int(s["valid_rows"]), int(s["quarantined_rows"]), ratio, spec.limit,
@@ -271,9 +262,8 @@ def kpi_overwrite(spark: SparkSession, wh: Warehouse, run_time: datetime | None
     """Rebuild the KPI table from clean (one row per record_id) and replace it; returns the agents."""
     at = run_time or run_time_now()
     table = kpis(latest_by_key(read_clean(spark, wh)), computed_at=at).select(*KPI_COLUMNS)
-    obs = Observation("kpi")
-    replace(table.observe(obs, F.count(F.lit(1)).alias("rows")), wh.kpi)
-    return int(obs.get["rows"])
+    replace(table, wh.kpi)
+    return spark.read.schema(table.schema).parquet(wh.kpi).count()
 
 
 def read_kpis(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -383,17 +373,14 @@ def upsert_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> None:
 def insert_only_clean(spark: SparkSession, wh: Warehouse, source: DataFrame) -> int:
     """Append only records whose key clean lacks; existing rows never change. Returns rows added."""
     new = insert_only(read_clean(spark, wh, missing_ok=True), source.select(*CLEAN_COLUMNS))
-    obs = Observation("insert_only")
-    append_clean(wh, new.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    laid, parts = _laid_out(wh, new)
+    return append_counted(laid, wh.clean, parts)
 
 
 def quarantine_append(spark: SparkSession, wh: Warehouse, rejects: DataFrame) -> int:
     """Append rejected rows whose key quarantine does not hold yet; creates the table if absent."""
     new = append_once(read_or_empty(spark, wh.quarantine, QUARANTINE_SCHEMA), rejects.select(*QUARANTINE_COLUMNS))
-    obs = Observation("quarantine_append")
-    append(new.observe(obs, F.count(F.lit(1)).alias("rows")), wh.quarantine)
-    return int(obs.get["rows"])
+    return append_counted(new, wh.quarantine)
 
 
 def clean_key_repair(spark: SparkSession, wh: Warehouse) -> None:

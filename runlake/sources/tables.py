@@ -11,8 +11,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -42,6 +41,20 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def append_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Append rows and return how many were added, as told by the files' footers before and after.
+
+    An observation on the write would wait forever where Spark finds at run time that there is
+    nothing to write and drops it from the plan.
+    """
+    def stored() -> int:
+        return df.sparkSession.read.schema(df.schema).parquet(path).count() if table_exists(df.sparkSession, path) else 0
+
+    before = stored()
+    append(df, path, partition_by)
+    return stored() - before
+
+
 class SchemaMismatch(ValueError):
     """Rows do not have a table's columns; the three sorted lists name those at fault."""
 
@@ -64,9 +77,7 @@ def append_matching(df: DataFrame, path: str) -> int:
     wrong = sorted(c for c in wanted.keys() & offered.keys() if wanted[c] != offered[c])
     if extra or missing or wrong:
         raise SchemaMismatch(path, extra, missing, wrong)
-    seen = Observation("append")
-    append(df.select(*table.names).observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    return int(seen.get["rows"])
+    return append_counted(df.select(*table.names), path)
 
 
 class ReplaceError(RuntimeError):
