@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlake.llm.common import SPACES, checkpointed
+from runlake.llm.components import components
 
 #: Largest table of boilerplate lines, in lines, that is sent to every executor (8 bytes a line).
 BROADCAST_LINES = 2_000_000
@@ -21,22 +22,50 @@ def _lines(text):
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _sized(line):
+    """A line as one number: 48 bits of its hash, then its length in 16."""
+    return F.shiftleft(F.xxhash64(line), 16).bitwiseOR(F.least(F.length(line), F.lit(0xFFFF)).cast("long"))
+
+
+def page_classes(pages: DataFrame, least: float = 0.5, bands: int = 8) -> DataFrame:
+    """``node`` and ``component``, the class of near copies, for pages that are a copy of another.
+
+    ``pages`` has the columns host, page and lines, hashes of lines with their lengths in the last
+    16 bits. Pages of a host that agree in the least hashes of their lines are compared with one
+    of them; they are copies if the lines they share make up ``least`` of the text of both. Lines
+    count by their length, so a page is no copy of another because of many short menu lines.
+    """
+    low = lambda k: F.array_min(F.transform("lines", lambda x: F.xxhash64(x, F.lit(k))))
+    keys = F.array(*[F.xxhash64("host", F.lit(k), low(2 * k), low(2 * k + 1)) for k in range(bands)])
+    keyed = checkpointed(pages.where(F.size("lines") > 0).select("page", F.explode(keys).alias("key")))
+    first = keyed.groupBy("key").agg(F.min("page").alias("b"), F.max("page").alias("last")).where("b < last").drop("last")
+    pairs = keyed.join(first, "key").where("page != b").select(F.col("page").alias("a"), "b").distinct()
+    texts = pages.select("page", "lines")
+    both = pairs.join(texts.toDF("a", "lines_a"), "a").join(texts.toDF("b", "lines_b"), "b")
+    length = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x.bitwiseAND(F.lit(0xFFFF)))
+    both = both.select("a", "b", length(F.array_intersect("lines_a", "lines_b")).alias("same"), (length("lines_a") + length("lines_b")).alias("all"))
+    return components(both.where(F.col("same") >= least * (F.col("all") - F.col("same"))).select("a", "b"))
+
+
 def boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 4) -> DataFrame:
     """``host`` and ``lines``, the hashes of its boilerplate lines.
 
     A line is boilerplate when it stands on at least ``min_pages`` different pages of the host and
     on more than ``ratio`` of them. Pages of equal text count once, in the line's count and the
-    host's total, so a page that was delivered many times does not condemn its own lines. Blank
-    lines are never boilerplate. Rows with a null host form a host of their own.
+    host's total, and so do near copies (see ``page_classes``), so a page that was delivered many
+    times, edited or not, does not condemn its own lines. Blank lines are never boilerplate. Rows
+    with a null host form a host of their own.
     """
+    full = F.filter(_lines(F.col("text")), lambda x: F.regexp_replace(x, SPACES, "") != "")
     pages = docs.select(
-        F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(_lines(F.col("text"))).alias("lines")
+        F.col(host).alias("host"), F.xxhash64(host, "text").alias("page"), F.array_distinct(F.transform(full, _sized)).alias("lines")
     )
+    pages = checkpointed(pages.dropDuplicates(["page"]))
+    classes = page_classes(pages).withColumnRenamed("node", "page")
+    pages = pages.join(classes, "page", "left").withColumn("page", F.coalesce("component", "page"))
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     counts = (
         pages.select("host", "page", F.explode("lines").alias("line"))
-        .where(F.regexp_replace("line", SPACES, "") != "")
-        .select("host", "page", F.xxhash64("line").alias("line"))
         .groupBy("host", "line")
         .agg(F.count_distinct("page").alias("n"))
         .where(F.col("n") >= min_pages)
@@ -59,7 +88,7 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05,
     if size <= BROADCAST_LINES:
         common = F.broadcast(common)
     joined = docs.join(common, docs[host].eqNullSafe(F.col("_of_host")), "left")
-    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col("_boilerplate"), F.xxhash64(x)))
+    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col("_boilerplate"), _sized(x)))
     lines = F.when(F.col("_boilerplate").isNotNull() & F.col("text").isNotNull(), kept)
     return (
         joined.withColumn("_kept", lines)
