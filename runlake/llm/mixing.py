@@ -80,7 +80,7 @@ def rake(
         old = kept
         for at, share in zip(places, targets, strict=True):
             now = np.bincount(at, kept, len(share))
-            factor = np.divide(share * total, now, out=np.ones_like(now), where=now > 0)
+            factor = np.divide(share * total, now, out=np.ones(len(now)), where=now > 0)
             kept = np.minimum(most, kept * factor[at])
         if np.abs(kept - old).max(initial=0) <= 1e-9 * max(total, 1.0):
             break
