@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.llm import (
-    language_profiles, line_frequency, merkle, mixing, near_duplicates, packing, passages, quality_rules, sharding, token_counts,
+    exact_duplicates, language_profiles, line_frequency, merkle, mixing, near_duplicates, packing, passages, quality_rules, sharding, token_counts,
 )
 from runlake.llm.common import checkpointed, documents
 
@@ -23,6 +23,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(documents(spark, folder))
 
 
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold the same text but for white space, and the one of each group that stays."""
+    return exact_duplicates.exact_duplicates(documents(spark, folder))
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that stand on many pages of their source."""
     return line_frequency.drop_boilerplate(documents(spark, folder))
