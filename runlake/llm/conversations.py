@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlake.llm.common import SPACES, checkpointed
+from runlake.llm.common import SPACES, checkpointed, shuffle_width
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 COST = {DELETE: 4, INSERT: 3, KEEP: 0, REROLE: 3}
@@ -122,32 +122,42 @@ def repair_steps(placed: DataFrame) -> DataFrame:
     names = {USER: "user", ASSISTANT: "assistant"}
     legal = {(SYSTEM, USER), (USER, ASSISTANT), (ASSISTANT, USER)}
 
-    def solve(conv_id, turns: pd.DataFrame) -> pd.DataFrame:
-        blank, again = turns["blank"].to_numpy(), turns.duplicated("said").to_numpy()
-        again = again & ~blank
-        short = turns["cut_short"].to_numpy() & ~blank & ~again
-        speakers = turns["speaker"].tolist()
-        cost, path = cheapest_repair(speakers, (blank | again).tolist(), (short * CUT_SHORT).tolist())
-        illegal = sum(pair not in legal for pair in zip(speakers, speakers[1:], strict=False))
-        rows = [(e, None if e == INSERT else turn, names[to] if e in (INSERT, REROLE) else None) for e, turn, to in path]
-        found = pd.DataFrame(rows, columns=["edit", "place", "new_role"]).astype({"place": "Int32"})
-        found = found.assign(conv_id=conv_id, step=np.arange(len(rows)))
-        return found.assign(**dict(zip(counts, map(int, (blank.sum(), again.sum(), short.sum(), illegal, cost)), strict=True)))
+    def solve(conv_id, turns: list[tuple]) -> list[tuple]:
+        speakers, doomed, extra, seen, n = [], [], [], set(), dict.fromkeys(counts, 0)
+        for speaker, blank, cut_short, said in turns:
+            fault = "blank" if blank else "duplicate" if said in seen else "truncated" if cut_short else None
+            seen.add(said)
+            speakers.append(speaker)
+            doomed.append(fault in ("blank", "duplicate"))
+            extra.append(CUT_SHORT if fault == "truncated" else 0)
+            if fault:
+                n[fault] += 1
+        n["illegal"] = sum(pair not in legal for pair in zip(speakers, speakers[1:], strict=False))
+        n["cost"], path = cheapest_repair(speakers, doomed, extra)
+        return [
+            (e, None if e == INSERT else turn, names[to] if e in (INSERT, REROLE) else None, conv_id, k, *n.values())
+            for k, (e, turn, to) in enumerate(path)
+        ]
 
     def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        columns = ["edit", "place", "new_role", "conv_id", "step", *counts]
+        frame = lambda rows: pd.DataFrame(rows, columns=columns).astype({"place": "Int32"})
+        of, turns = None, []
         for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            starts = np.append(np.flatnonzero(held["place"].to_numpy() == 0), len(held))
-            if len(starts) > 2:
-                yield pd.concat([solve(held["conv_id"].iat[a], held.iloc[a:b]) for a, b in zip(starts[:-2], starts[1:-1], strict=True)])
-                held = held.iloc[starts[-2] :]
-        if held is not None and len(held):
-            yield solve(held["conv_id"].iat[0], held)
+            done = []
+            for conv_id, place, *turn in batch.itertuples(index=False, name=None):
+                if place == 0 and turns:
+                    done += solve(of, turns)
+                    turns = []
+                of = conv_id
+                turns.append(turn)
+            yield frame(done)
+        if turns:
+            yield frame(solve(of, turns))
 
     kind = placed.schema["conv_id"].dataType.simpleString()
     marks = placed.select("conv_id", "place", "speaker", "blank", "cut_short", "said")
-    ordered = marks.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    ordered = marks.repartition(shuffle_width(placed.sparkSession), "conv_id").sortWithinPartitions("conv_id", "place")
     schema = f"edit string, place int, new_role string, conv_id {kind}, step int, " + ", ".join(f"{c} long" for c in counts)
     return ordered.mapInPandas(repair, schema)
 
