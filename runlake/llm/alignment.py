@@ -35,11 +35,17 @@ def shingle_hashes(words: list[str], size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
+def word_codes(words: list[str]) -> np.ndarray:
+    """16 bits of each word's hash: enough to align texts, where a chance match moves nothing."""
+    return (word_hashes(words) >> np.uint64(48)).astype(np.uint16)
+
+
 def aligned(a: Sequence, b: Sequence, band: int) -> int:
     """How many items an alignment of two sequences matches, places apart by at most ``band``.
 
-    The longest common subsequence, a row of its table held as the bits of one integer. Equal
-    beginnings and ends are matched first; that loses nothing.
+    The longest common subsequence. Equal beginnings and ends are matched first; that loses nothing.
+    A narrow band is tried first and doubled until it holds every alignment as good as the one
+    found, so near copies take little time however long they are.
     """
     first, last = 0, 0
     most = min(len(a), len(b))
@@ -50,16 +56,43 @@ def aligned(a: Sequence, b: Sequence, band: int) -> int:
     a, b = a[first : len(a) - last], b[first : len(b) - last]
     if not a or not b:
         return first + last
-    places: dict = {}
-    for k, item in enumerate(b):
-        places[item] = places.get(item, 0) | 1 << k
-    full = (1 << len(b)) - 1
+    width = 32
+    while True:
+        width = min(width, band)
+        same = _matched(a, b, width)
+        if width == band or len(a) + len(b) - 2 * same <= width:
+            return first + last + same
+        width *= 2
+
+
+#: Bits that the places of words may take at once, 64 MB.
+_PLACES = 1 << 29
+
+
+def _matched(a: Sequence, b: Sequence, band: int) -> int:
+    """The longest common subsequence within a band, a row of its table held as the bits of one integer.
+
+    Only the columns that a block of rows can reach are held, and the places of the words in that block.
+    """
+    block = max(min(max(band, 256), _PLACES // (2 * band + 1)), 1)
     near = (1 << 2 * band + 1) - 1
-    row = full
-    for k, item in enumerate(a):
-        found = places.get(item, 0)
-        if found:
-            found &= near << (k - band) if k >= band else near >> (band - k)
-            hits = row & found
-            row = ((row + hits) | (row - hits)) & full
-    return first + last + len(b) - row.bit_count()
+    low = high = same = row = 0
+    for start in range(0, len(a), block):
+        items = a[start : start + block]
+        left, right = min(max(start - band, 0), len(b)), min(start + len(items) + band, len(b))
+        gone = left - low
+        same += gone - (row & ((1 << gone) - 1)).bit_count()
+        row = row >> gone | ((1 << right - high) - 1) << (high - left)
+        low, high = left, right
+        full = (1 << high - low) - 1
+        places = dict.fromkeys(items, 0)
+        for k, item in enumerate(b[low:high]):
+            if item in places:
+                places[item] |= 1 << k
+        for k, item in enumerate(items, start - low):
+            found = places[item]
+            if found:
+                found &= near << (k - band) if k >= band else near >> (band - k)
+                hits = row & found
+                row = ((row + hits) | (row - hits)) & full
+    return same + high - low - row.bit_count()
