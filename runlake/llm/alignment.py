@@ -23,9 +23,9 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False) if words else np.empty(0, np.uint64)
 
 
-def shingle_hashes(words: list[str], size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words; of all words together where there are fewer."""
-    h = word_hashes(words)
+def shingles(items: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` items; of all items together where there are fewer."""
+    h = items.astype(np.uint64)
     size = min(size, len(h))
     if not size:
         return h
@@ -35,6 +35,11 @@ def shingle_hashes(words: list[str], size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
+def shingle_hashes(words: list[str], size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words; of all words together where there are fewer."""
+    return shingles(word_hashes(words), size)
+
+
 def word_codes(words: list[str]) -> np.ndarray:
     """16 bits of each word's hash: enough to align texts, where a chance match moves nothing."""
     return (word_hashes(words) >> np.uint64(48)).astype(np.uint16)
