@@ -24,6 +24,14 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents in a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

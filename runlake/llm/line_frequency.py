@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.llm.common import SPACES, checkpointed
+from runlake.llm.common import SPACES, checkpointed, unused_name, words
 from runlake.llm.components import components
 
 #: Largest table of boilerplate lines, in lines, that is sent to every executor (8 bytes a line).
@@ -22,29 +22,37 @@ def _lines(text):
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _sized(line):
-    """A line as one number: 48 bits of its hash, then its length in 16."""
-    return F.shiftleft(F.xxhash64(line), 16).bitwiseOR(F.least(F.length(line), F.lit(0xFFFF)).cast("long"))
+def word_sketch(text, size: int = 128):
+    """The least ``size`` hashes of a text's words, all of them for a short text."""
+    return F.slice(F.sort_array(F.array_distinct(F.transform(words(text), lambda w: F.hash(w)))), 1, size)
 
 
-def page_classes(pages: DataFrame, least: float = 0.5, bands: int = 8) -> DataFrame:
+def word_likeness(a, b, size: int = 128):
+    """The share of their different words that two texts have in common, told from their sketches.
+
+    With j of all words in both texts, that is 2j / (1 + j) of the words of either, on average.
+    """
+    least = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
+    same = F.size(F.array_intersect(F.array_intersect(a, b), least))
+    return 2 * same / (F.size(least) + same)
+
+
+def page_classes(pages: DataFrame, least: float = 0.8, bands: int = 8) -> DataFrame:
     """``node`` and ``component``, the class of near copies, for pages that are a copy of another.
 
-    ``pages`` has the columns host, page and lines, hashes of lines with their lengths in the last
-    16 bits. Pages of a host that agree in the least hashes of their lines are compared with one
-    of them; they are copies if the lines they share make up ``least`` of the text of both. Lines
-    count by their length, so a page is no copy of another because of many short menu lines.
+    ``pages`` has the columns host, page, lines (hashes of lines) and sketch. Pages of a host that
+    agree in the least hashes of their lines are compared with one of them; they are copies if they
+    share ``least`` of their words. So pages with words of their own under one long footer are no
+    copies, and an edited page is one even if the edits touch many lines.
     """
     low = lambda k: F.array_min(F.transform("lines", lambda x: F.xxhash64(x, F.lit(k))))
     keys = F.array(*[F.xxhash64("host", F.lit(k), low(2 * k), low(2 * k + 1)) for k in range(bands)])
     keyed = checkpointed(pages.where(F.size("lines") > 0).select("page", F.explode(keys).alias("key")))
     first = keyed.groupBy("key").agg(F.min("page").alias("b"), F.max("page").alias("last")).where("b < last").drop("last")
     pairs = keyed.join(first, "key").where("page != b").select(F.col("page").alias("a"), "b").distinct()
-    texts = pages.select("page", "lines")
-    both = pairs.join(texts.toDF("a", "lines_a"), "a").join(texts.toDF("b", "lines_b"), "b")
-    length = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x.bitwiseAND(F.lit(0xFFFF)))
-    both = both.select("a", "b", length(F.array_intersect("lines_a", "lines_b")).alias("same"), (length("lines_a") + length("lines_b")).alias("all"))
-    return components(both.where(F.col("same") >= least * (F.col("all") - F.col("same"))).select("a", "b"))
+    texts = pages.select("page", "sketch")
+    both = pairs.join(texts.toDF("a", "sketch_a"), "a").join(texts.toDF("b", "sketch_b"), "b")
+    return components(both.where(word_likeness(F.col("sketch_a"), F.col("sketch_b")) >= least).select("a", "b"))
 
 
 def boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 4) -> DataFrame:
@@ -58,7 +66,8 @@ def boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_
     """
     full = F.filter(_lines(F.col("text")), lambda x: F.regexp_replace(x, SPACES, "") != "")
     pages = docs.select(
-        F.col(host).alias("host"), F.xxhash64(host, "text").alias("page"), F.array_distinct(F.transform(full, _sized)).alias("lines")
+        F.col(host).alias("host"), F.xxhash64(host, "text").alias("page"),
+        F.array_distinct(F.transform(full, lambda x: F.xxhash64(x))).alias("lines"), word_sketch(F.col("text")).alias("sketch"),
     )
     pages = checkpointed(pages.dropDuplicates(["page"]))
     classes = page_classes(pages).withColumnRenamed("node", "page")
@@ -84,15 +93,16 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.05,
     """
     common = checkpointed(boilerplate(docs, host, ratio, min_pages))
     size = common.agg(F.coalesce(F.sum(F.size("lines") + 4), F.lit(0))).first()[0]
-    common = common.select(F.col("host").alias("_of_host"), F.col("lines").alias("_boilerplate"))
+    common = common.select(F.struct("host", "lines").alias(held := unused_name(docs, "boilerplate")))
     if size <= BROADCAST_LINES:
         common = F.broadcast(common)
-    joined = docs.join(common, docs[host].eqNullSafe(F.col("_of_host")), "left")
-    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col("_boilerplate"), _sized(x)))
-    lines = F.when(F.col("_boilerplate").isNotNull() & F.col("text").isNotNull(), kept)
+    joined = docs.join(common, docs[host].eqNullSafe(F.col(f"{held}.host")), "left")
+    cut = F.col(f"{held}.lines")
+    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(cut, F.xxhash64(x)))
+    lines = F.when(cut.isNotNull() & F.col("text").isNotNull(), kept)
     return (
-        joined.withColumn("_kept", lines)
-        .withColumn("n_dropped_lines", F.coalesce(F.size(_lines(F.col("text"))) - F.size("_kept"), F.lit(0)))
-        .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), F.col("text")))
-        .drop("_kept", "_of_host", "_boilerplate")
+        joined.withColumn(held, lines)
+        .withColumn("n_dropped_lines", F.coalesce(F.size(_lines(F.col("text"))) - F.size(held), F.lit(0)))
+        .withColumn("text", F.coalesce(F.array_join(held, "\n"), F.col("text")))
+        .drop(held)
     )
