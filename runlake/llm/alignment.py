@@ -35,14 +35,10 @@ def shingles(items: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-def shingle_hashes(words: list[str], size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words; of all words together where there are fewer."""
-    return shingles(word_hashes(words), size)
-
-
-def word_codes(words: list[str]) -> np.ndarray:
-    """16 bits of each word's hash: enough to align texts, where a chance match moves nothing."""
-    return (word_hashes(words) >> np.uint64(48)).astype(np.uint16)
+def word_codes(hashes: np.ndarray, kind: type = np.uint16) -> np.ndarray:
+    """The upper bits of word hashes: enough to align two texts, where a chance match moves little."""
+    bits = np.dtype(kind).itemsize * 8
+    return (hashes >> np.uint64(64 - bits)).astype(kind)
 
 
 def aligned(a: Sequence, b: Sequence, band: int) -> int:
