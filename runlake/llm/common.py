@@ -43,6 +43,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """``df`` computed once and stored as a table in the shared checkpoint folder.
+
+    For results that feed a loop: a checkpoint keeps the planner's estimate of its size, and the
+    estimates of joins are products, so they would grow without end from round to round.
+    """
+    path = path or checkpoint_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """A fresh folder for this run's tables under the session's checkpoint folder."""
     return f"{_shared(spark)}/corpus-{uuid.uuid4().hex}"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.llm.common import checkpointed
+from runlake.llm.common import checkpoint_folder, stored
+from runlake.sources.tables import remove_own
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     minima, so a node with very many links is never gathered in one task.
     """
     known = links.where((F.col("a") != F.col("b")))
-    stars = checkpointed(known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    folder, step = checkpoint_folder(links.sparkSession), 0
+    stars = stored(known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), f"{folder}/0")
     state = _state(stars)
     while True:
         both = stars.union(stars.select("v", "u"))
@@ -26,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = checkpointed(small.union(least.select("u", F.col("m").alias("v"))).distinct())
+        step += 1
+        stars = stored(small.union(least.select("u", F.col("m").alias("v"))).distinct(), f"{folder}/{step}")
+        remove_own(links.sparkSession, f"{folder}/{step - 1}")
         now = _state(stars)
         if now == state:
             return stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
