@@ -97,9 +97,16 @@ def relative_path(source_file: str | Column = "source_file", root: str = DEFAULT
     return F.when(sf.startswith(root), sf.substr(F.lit(len(root) + 1), F.length(sf))).otherwise(sf)
 
 
+def _strict(json: Column) -> Column:
+    """Whether an object is strict JSON throughout: Spark's key and length functions accept single quotes."""
+    options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "corrupt"}
+    return F.from_json(json, "corrupt string", options).getField("corrupt").isNull()
+
+
 def is_json_object(line: str | Column = "raw_payload") -> Column:
-    """True when the line reads as a JSON object (its key list exists)."""
-    return F.json_object_keys(_col(line)).isNotNull()
+    """True when the whole line reads as a JSON object."""
+    c = _col(line)
+    return F.json_object_keys(c).isNotNull() & _strict(c)
 
 
 def corrupt_record(line: str | Column = "raw_payload") -> Column:
@@ -109,13 +116,13 @@ def corrupt_record(line: str | Column = "raw_payload") -> Column:
     their shape; blank and all-space lines are not flagged either.
     """
     c = _col(line)
-    well_formed = (
-        (F.trim(c) == "")
-        | F.json_object_keys(c).isNotNull()
+    readable = (
+        F.json_object_keys(c).isNotNull()
         | F.json_array_length(c).isNotNull()
         # A scalar is the only item of the array that brackets around it make.
         | F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1, F.lit(False))
     )
+    well_formed = (F.trim(c) == "") | (readable & _strict(F.concat(F.lit('{"value":'), c, F.lit("}"))))
     return F.when(~well_formed, c)
 
 

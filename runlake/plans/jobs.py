@@ -29,7 +29,7 @@ from runlake.operators.quality import (
 )
 from runlake.operators.runs import latest_delivery
 from runlake.plans.records import AGENT_LOGS, LogSpec, parsed, tagged, with_fields
-from runlake.sources.landing import DEFAULT_SOURCE_SYSTEM, read_lines, with_lineage
+from runlake.sources.landing import DEFAULT_SOURCE_SYSTEM, pending_files, read_files, with_lineage
 from runlake.sources.schemas import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -141,12 +141,15 @@ def ingest_landing(
     """Append every landing file not yet in the raw table; returns the number of rows added.
 
     Landed files are immutable: a file whose URI already occurs in raw is skipped whole, so a
-    second run over the same folder adds nothing. The row count comes from the files' footers.
+    second run over the same folder adds nothing and opens no landed file. The row count comes from
+    the stored files' footers.
     """
     at = run_time or run_time_now()
-    rows = with_lineage(read_lines(spark, landing_path, uri_prefix, as_prefix), at, source_system)
-    if table_exists(spark, raw_path):
-        rows = rows.join(loaded_files(spark, raw_path), "source_file", "left_anti")
+    loaded = loaded_files(spark, raw_path) if table_exists(spark, raw_path) else None
+    files = pending_files(spark, landing_path, loaded, uri_prefix, as_prefix)
+    if not files and loaded is not None:
+        return 0
+    rows = with_lineage(read_files(spark, files, uri_prefix, as_prefix), at, source_system)
     return append_counted(rows.select(*RAW_COLUMNS), raw_path)
 
 
@@ -388,19 +391,20 @@ def clean_key_repair(spark: SparkSession, wh: Warehouse) -> None:
     write_clean(spark, wh, latest_by_key(read_clean(spark, wh)))
 
 
-def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT_LOGS) -> None:
+def quarantine_compact(spark: SparkSession, wh: Warehouse, spec: LogSpec = AGENT_LOGS) -> DataFrame:
     """Replace quarantine with one row per record_id and its reasons recomputed from the line.
 
-    The kept row is the latest quarantined (then latest ingested); ``times_quarantined`` counts
-    the rows the key had. Rows that now pass every rule stay, with an empty list.
+    The kept row is the latest quarantined (then latest ingested). Rows that now pass every rule
+    stay, with an empty list. The stored table keeps its columns, so later appends fit; the returned
+    rows add ``times_quarantined``, the rows that the key had.
     """
     q = spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine)
-    times = q.groupBy("record_id").agg(F.count(F.lit(1)).alias("times_quarantined"))
-    latest = latest_by_key(q, ["record_id"], ["quarantined_at", "ingested_at"]).join(times, "record_id")
-    reparsed = parsed(latest, spec, keep=("raw_payload", "source_file", "ingested_at", "record_id",
-                                          "quarantined_at", "times_quarantined"))
-    compacted = tag_failed_rules(reparsed, spec.rules()).select(*QUARANTINE_COLUMNS, "times_quarantined")
-    replace(compacted, wh.quarantine)
+    shared_dir(spark)
+    times = q.groupBy("record_id").agg(F.count(F.lit(1)).alias("times_quarantined")).checkpoint(eager=True)
+    latest = latest_by_key(q, ["record_id"], ["quarantined_at", "ingested_at"])
+    reparsed = parsed(latest, spec, keep=("raw_payload", "source_file", "ingested_at", "record_id", "quarantined_at"))
+    replace(tag_failed_rules(reparsed, spec.rules()).select(*QUARANTINE_COLUMNS), wh.quarantine)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(wh.quarantine).join(times, "record_id").select(*QUARANTINE_COLUMNS, "times_quarantined")
 
 
 # ---------------------------------------------------------------------------------------------

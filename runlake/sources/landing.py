@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,28 @@ def read_lines(
     return shape_lines(df, uri_prefix, as_prefix)
 
 
+def pending_files(
+    spark: SparkSession, path: str, loaded: DataFrame | None, uri_prefix: str | None = None, as_prefix: str | None = None
+) -> list[str]:
+    """Paths of the landed files whose URI ``loaded`` (column source_file) lacks; no file is opened.
+
+    The names come to the driver, which lists the files of every scan in any case.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.select("path", map_prefix(F.col("_metadata.file_path"), uri_prefix, as_prefix).alias("source_file"))
+    if loaded is not None:
+        files = files.join(loaded, "source_file", "left_anti")
+    return sorted(r.path for r in files.select("path").collect())
+
+
+def read_files(spark: SparkSession, files: list[str], uri_prefix: str | None = None, as_prefix: str | None = None) -> DataFrame:
+    """``read_lines`` for the named files only, none or more."""
+    if not files:
+        return spark.createDataFrame([], "value string, source_file string")
+    literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", f) for f in files]  # a path is read as a pattern
+    return shape_lines(spark.read.option("lineSep", "\n").text(literal), uri_prefix, as_prefix)
+
+
 def shape_lines(df: DataFrame, uri_prefix: str | None = None, as_prefix: str | None = None) -> DataFrame:
     """Clean the text reader's rows: strip a trailing CR and attach the file URI."""
     return df.select(

@@ -9,13 +9,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from runlake.functions import payload
 from runlake.operators.dedup import latest_by_key
 from runlake.operators.merge import change_summary, upsert
 from runlake.operators.metrics import kpis
-from runlake.operators.quality import QualityGateError
-from runlake.plans import jobs
-from runlake.plans.records import valid_records
-from runlake.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from runlake.operators.quality import QualityGateError, split_quarantine
+from runlake.plans import jobs, named
+from runlake.plans.records import tagged, valid_records
+from runlake.sources import landing as landing_files
+from runlake.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, KPI_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
 from runlake.sources.tables import Warehouse
 from tests.rows import SAMPLE_LINES, T0, raw_rows
 
@@ -57,6 +59,53 @@ def test_ingest_reads_plain_gzip_crlf_bom_and_skips_loaded_files(spark, tmp_path
     assert jobs.ingest_landing(spark, str(landing), wh.raw, T0, "agent_runtime", prefix, ROOT) == 1
 
 
+def test_second_ingest_opens_no_landed_file(spark, tmp_path):
+    landing, wh = tmp_path / "landing", Warehouse(str(tmp_path / "wh"))
+    land(str(landing), "d1/a [1]{x}.jsonl", ['{"agent":"x"}'])
+    land(str(landing), "d1/b%20c.jsonl", ['{"agent":"y"}'])
+    assert jobs.ingest_landing(spark, str(landing), wh.raw, T0) == 2
+    assert landing_files.pending_files(spark, str(landing), jobs.loaded_files(spark, wh.raw)) == []
+    land(str(landing), "d2/c.jsonl", ['{"agent":"z"}'])
+    [new] = landing_files.pending_files(spark, str(landing), jobs.loaded_files(spark, wh.raw))
+    assert new.endswith("/d2/c.jsonl")
+    assert [f.rsplit("/", 1)[1] for f in landing_files.read_files(spark, [new]).inputFiles()] == ["c.jsonl"]
+    assert jobs.ingest_landing(spark, str(landing), wh.raw, T0) == 1
+
+
+def test_first_run_creates_named_tables_and_a_second_changes_nothing(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(landing, "a.jsonl", [*SAMPLE_LINES[:6], SAMPLE_LINES[6]])
+    tables = named.TableNames(schemas=("t_raw", "t_clean", "t_kpi"), catalog="spark_catalog")
+    for _ in range(2):
+        assert named.first_run(spark, landing, tables, T0, location=str(tmp_path / "catalog"))
+        got = {r.table_name: (r.column_names, r.row_count) for r in named.inventory(spark, tables).collect()}
+        assert got["t_raw.agent_logs_raw"] == (RAW_COLUMNS, 7)
+        assert got["t_clean.agent_logs_quarantine"] == (QUARANTINE_COLUMNS, 1 + spark.table(tables.raw).count() - 1 - spark.table(tables.clean).count())
+        assert got["t_clean.agent_logs_clean"][0] == CLEAN_COLUMNS and got["t_kpi.agent_performance"][0] == KPI_COLUMNS
+    land(landing, "b.jsonl", ["no json"] * 9)
+    stopped = named.TableNames(schemas=("u_raw", "u_clean", "u_kpi"))
+    assert not named.first_run(spark, landing, stopped, T0, location=str(tmp_path / "other"))
+    assert {r.table_name for r in named.inventory(spark, stopped).collect()} == {"u_raw.agent_logs_raw", "u_clean.agent_logs_quarantine"}
+
+
+def test_lines_in_single_quotes_are_no_json(spark):
+    lines = ["{'agent': 'x'}", '{"agent": "x"}', "['a']", '["a"]', "'a'", '"a"', "null", "", '{"a": 1', "{}", "1, 2", None]
+    rows = spark.createDataFrame([(x,) for x in lines], "raw_payload string")
+    got = rows.select(payload.corrupt_record(), payload.is_json_object()).collect()
+    assert [r[0] for r in got] == ["{'agent': 'x'}", None, "['a']", None, "'a'", None, None, None, '{"a": 1', None, "1, 2", None]
+    assert [bool(r[1]) for r in got] == [x in ('{"agent": "x"}', "{}") for x in lines]
+
+
+def test_compacted_quarantine_keeps_its_columns(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    rejects = split_quarantine(tagged(raw_rows(spark, ["no json", "no json", '{"agent": "a"}'])), T0).select(*QUARANTINE_COLUMNS)
+    rejects.withColumn("dq_failed_rules", F.lit(None).cast("array<string>")).write.parquet(wh.quarantine)
+    got = {r.raw_payload: r.times_quarantined for r in jobs.quarantine_compact(spark, wh).collect()}
+    assert got == {"no json": 2, '{"agent": "a"}': 1}
+    stored = spark.read.parquet(wh.quarantine)
+    assert stored.columns == QUARANTINE_COLUMNS and stored.where("dq_failed_rules is null").count() == 0
+
+
 def write_raw(spark, wh, lines, at=T0):
     raw_rows(spark, lines, at=at).write.mode("append").parquet(wh.raw)
 

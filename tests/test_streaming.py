@@ -38,6 +38,19 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, tmp_path):
     assert sorted(r.raw_payload for r in rows) == ['{"agent":"a"}', '{"agent":"b"}', '{"agent":"c"}']
 
 
+def test_a_replayed_batch_completes_a_file_that_a_crash_cut_off(spark, tmp_path):
+    landing, raw, ckpt = (str(tmp_path / d) for d in ("landing", "raw", "ckpt"))
+    os.makedirs(landing)
+    lines = ["one", "two", "two", "two", "three"]  # made up
+    with open(landing + "/a.jsonl", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    # What a run that died while storing its first batch leaves: a part of the lines and no commit.
+    raw_rows(spark, ["two", "one"], source_file=f"file:{landing}/a.jsonl").write.parquet(raw)
+    for _ in range(2):
+        ingest_stream(spark, landing, raw, ckpt).awaitTermination()
+        assert sorted(r.raw_payload for r in spark.read.schema(RAW_SCHEMA).parquet(raw).collect()) == sorted(lines)
+
+
 def test_stream_kpis_equal_batch_and_survive_restart(spark, tmp_path):
     runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
     os.makedirs(runs)
