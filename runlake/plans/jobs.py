@@ -187,6 +187,17 @@ def append_deliveries(spark: SparkSession, raw_path: str, deliveries: dict[str,
 # Clean
 
 
+def without_retracted(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of retracted loads (see ``plans.retraction``), told by their UTC load date.
+
+    The list has one row for each retracted day, so it is small enough to broadcast.
+    """
+    if not table_exists(spark, wh.retracted):
+        return rows
+    days = F.broadcast(spark.read.parquet(wh.retracted))
+    return rows.join(days, utc_date(rows["ingested_at"]) == days["load_date"], "left_anti")
+
+
 def clean_batch(
     spark: SparkSession,
     wh: Warehouse,
@@ -199,10 +210,10 @@ def clean_batch(
 
     The order matters: rejects are stored before the gate is checked, so a tripped gate leaves
     the quarantine written and the clean table untouched. The tagged batch is persisted once
-    and feeds the summary, the quarantine append and the upsert.
+    and feeds the summary, the quarantine append and the upsert. Retracted loads are left out.
     """
     at = run_time or run_time_now()
-    t = tagged(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    t = tagged(without_retracted(spark, wh, batch), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         s = quality_summary(t).first()
         existing_q = read_or_empty(spark, wh.quarantine, QUARANTINE_SCHEMA)
@@ -253,7 +264,7 @@ def clean_first_load(spark: SparkSession, wh: Warehouse, raw: DataFrame, spec: L
     """Create the clean table from the valid, deduplicated records when it does not exist yet."""
     if table_exists(spark, wh.clean):
         return False
-    upsert_into_clean(spark, wh, split_valid(tagged(raw, spec)))
+    upsert_into_clean(spark, wh, split_valid(tagged(without_retracted(spark, wh, raw), spec)))
     return True
 
 
@@ -303,17 +314,20 @@ def refresh_kpis(
     """
     at = run_time or run_time_now()
     shared_dir(spark)
-    valid = latest_by_key(split_valid(tagged(batch, spec)).select(*CLEAN_COLUMNS))
+    valid = latest_by_key(split_valid(tagged(without_retracted(spark, wh, batch), spec)).select(*CLEAN_COLUMNS))
     touched = valid.select("agent_id").distinct().checkpoint(eager=True)
     upsert_into_clean(spark, wh, valid)
-    clean = latest_by_key(read_clean(spark, wh).join(touched, "agent_id", "left_semi"))
-    fresh = kpis(clean, computed_at=at, order=False)
-    old = spark.read.parquet(wh.kpi)
-    merged = old.join(touched, "agent_id", "left_anti").unionByName(fresh.select(*old.columns))
-    replace(merged, wh.kpi)
+    refresh_agents(spark, wh, read_clean(spark, wh), touched, at)
     return read_kpis(spark, wh)
 
 
+def refresh_agents(spark: SparkSession, wh: Warehouse, clean: DataFrame, touched: DataFrame, at: datetime) -> None:
+    """Recompute the stored KPI rows of the ``touched`` agents from ``clean``; those without records go."""
+    fresh = kpis(latest_by_key(clean.join(touched, "agent_id", "left_semi")), computed_at=at, order=False)
+    old = spark.read.parquet(wh.kpi)
+    replace(old.join(touched, "agent_id", "left_anti").unionByName(fresh.select(*old.columns)), wh.kpi)
+
+
 # ---------------------------------------------------------------------------------------------
 # Replay, recovery and merges
 
@@ -321,9 +335,13 @@ def refresh_kpis(
 def replay_from_raw(
     spark: SparkSession, wh: Warehouse, run_time: datetime | None = None, spec: LogSpec = AGENT_LOGS
 ) -> None:
-    """Rebuild clean and quarantine from raw alone, one row per record_id each, no gate."""
+    """Rebuild clean and quarantine from raw alone, one row per record_id each, no gate.
+
+    Retracted loads stay out.
+    """
     at = run_time or run_time_now()
-    t = tagged(spark.read.schema(RAW_SCHEMA).parquet(wh.raw), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = without_retracted(spark, wh, spark.read.schema(RAW_SCHEMA).parquet(wh.raw))
+    t = tagged(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = latest_by_key(split_valid(t).select(*CLEAN_COLUMNS))
         quarantine = latest_by_key(split_quarantine(t, at).select(*QUARANTINE_COLUMNS))

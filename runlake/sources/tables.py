@@ -181,3 +181,7 @@ class Warehouse:
     @property
     def kpi(self) -> str:
         return self.path("agent_kpi")
+
+    @property
+    def retracted(self) -> str:
+        return self.path("retracted_loads")
