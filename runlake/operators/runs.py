@@ -181,3 +181,27 @@ def audit_by_file(expected: DataFrame, stored: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.count_if(there)).alias("repeated_rows"),
         F.sum("_altered").alias("altered_rows"),
     )
+
+
+def restatements(arrivals: DataFrame, loads: DataFrame, by: str = "agent_id", day: str = "run_date") -> DataFrame:
+    """Runs and successes per group and day, as first published and as they stand now.
+
+    ``arrivals`` has one row per record with its first load, ``arrived``; ``loads`` has the distinct load
+    times in ``at``. A day is published by the first load at or after its end (UTC), whatever that load
+    held; the published columns are null for a day that is still open. The publishing load of each day is
+    found in one ordered pass over load times and days, not by joining every day with every load.
+    """
+    end = F.timestamp_micros((F.unix_date(day) + 1).cast("long") * (24 * HOUR_US))
+    days = arrivals.select(day).distinct().select(day, end.alias("at"), F.lit(None).cast("timestamp").alias("load"))
+    times = loads.select(F.lit(None).cast("date").alias(day), "at", F.col("at").alias("load"))
+    onwards = Window.orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    published = days.union(times).withColumn("published_at", F.min("load").over(onwards)).where(F.col(day).isNotNull())
+    success, in_time = F.col("execution_status") == "success", F.col("arrived") <= F.col("published_at")
+    then = lambda count: F.when(F.col("published_at").isNotNull(), count)
+    return arrivals.join(published.select(day, "published_at"), day).groupBy(by, day, "published_at").agg(
+        then(F.count_if(in_time)).alias("published_runs"),
+        then(F.count_if(in_time & success)).alias("published_success_runs"),
+        F.count(F.lit(1)).alias("current_runs"),
+        F.count_if(success).alias("current_success_runs"),
+        F.max("arrived").alias("settled_at"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runlake.functions.payload import utc_date
 from runlake.functions.rules import TAG_COLUMN, all_pass
 from runlake.operators import runs
-from runlake.plans.records import CLEAN_VALUES, tagged, valid_records, with_fields
+from runlake.plans.records import CLEAN_VALUES, tagged, valid_records, valid_rows, with_fields
 from runlake.sources.schemas import RAW_COLUMNS
 from runlake.sources.tables import read_table
 
@@ -65,3 +65,12 @@ def clean_table_audit(spark: SparkSession, folder: str) -> DataFrame:
         same = same & F.col(c).eqNullSafe(F.col(f"stored_{c}"))
     stored = again.select("source_file", F.col("stored_record_id").alias("record_id"), (~same).alias("altered"))
     return runs.audit_by_file(expected, stored)
+
+
+def restated_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """How far late logs changed each agent's daily figures after they were first published."""
+    raw = read_table(spark, folder, "runlog_raw")
+    rows = valid_rows(raw, with_fields("started_at"), keep=("raw_payload", "source_file", "ingested_at"))
+    dated = rows.withColumn("run_date", utc_date("started_at")).where(F.col("run_date").isNotNull())
+    arrivals = dated.groupBy("record_id", "agent_id", "execution_status", "run_date").agg(F.min("ingested_at").alias("arrived"))
+    return runs.restatements(arrivals, raw.select(F.col("ingested_at").alias("at")).distinct())

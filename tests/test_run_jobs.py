@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from runlake.operators.runs import restatements
 from runlake.plans import jobs
 from runlake.plans.reference import reference_sql
 from runlake.plans.run_reports import all_deliveries, hourly_peak_concurrency
@@ -43,3 +44,14 @@ def test_concurrency_across_hours_and_at_shared_instants(spark, scratch):
     assert [(r.peak_runs, r.peak_at.minute, round(r.avg_runs, 6)) for r in found] == [
         (1, 50, 0.166667), (2, 15, 1.266667), (1, 0, 1.0)
     ]
+
+
+def test_late_records_restate_a_published_day(spark):
+    """Made-up runs: one in time, one with the publishing load itself, two late; a second day is still open."""
+    rows = [(1, "success", "01", "01T12"), (2, "failed", "01", "02T00"), (3, "success", "01", "02T01"), (4, "success", "01", "04T00"),
+            (5, "success", "04", "04T00")]
+    made = [(i, "a", status, f"2026-09-{day}", f"2026-09-{at}:00:00Z") for i, status, day, at in rows]
+    arrivals = spark.createDataFrame(made, "record_id int, agent_id string, execution_status string, run_date string, arrived string")
+    arrivals = arrivals.withColumns({"run_date": F.to_date("run_date"), "arrived": F.to_timestamp("arrived")})
+    found = restatements(arrivals, arrivals.select(F.col("arrived").alias("at")).distinct()).orderBy("run_date").collect()
+    assert [tuple(r)[3:7] for r in found] == [(2, 1, 4, 3), (None, None, 1, 1)]
