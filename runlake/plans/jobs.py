@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from runlake.functions.payload import utc_date
 from runlake.functions.rules import TAG_COLUMN, all_pass
 from runlake.operators.dedup import latest_by_key
+from runlake.operators.layout import interleaved
 from runlake.operators.merge import append_once, insert_only, upsert
 from runlake.operators.metrics import kpis
 from runlake.operators.parse import parse_payload
@@ -450,3 +451,10 @@ def compact(df: DataFrame, path: str, cluster_by: list[str], files: int) -> None
 
 def cluster(df: DataFrame, cluster_by: list[str], files: int) -> DataFrame:
     return df.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+
+
+def compact_interleaved(spark: SparkSession, wh: Warehouse, files: int = 64) -> None:
+    """Rewrite the clean table as at most ``files`` files, so that filters on one agent and filters on one
+    load date (UTC) both skip most of them. The old files go once the new rows are stored complete."""
+    columns = {"_agent": F.col("agent_id"), "_load_date": utc_date("ingested_at")}
+    replace(read_clean(spark, wh), wh.clean, layout=lambda staged: interleaved(staged, columns, files))

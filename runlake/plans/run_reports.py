@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from runlake.functions.payload import utc_date
 from runlake.functions.rules import TAG_COLUMN, all_pass
-from runlake.operators import runs
+from runlake.operators import history, runs
+from runlake.operators.hotspots import failure_rates
 from runlake.plans.records import CLEAN_VALUES, tagged, valid_records, valid_rows, with_fields
 from runlake.sources.schemas import RAW_COLUMNS
 from runlake.sources.tables import read_table
@@ -74,3 +75,31 @@ def restated_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     dated = rows.withColumn("run_date", utc_date("started_at")).where(F.col("run_date").isNotNull())
     arrivals = dated.groupBy("record_id", "agent_id", "execution_status", "run_date").agg(F.min("ingested_at").alias("arrived"))
     return runs.restatements(arrivals, raw.select(F.col("ingested_at").alias("at")).distinct())
+
+
+def kpi_history_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every agent's KPIs as they stood after each ingest run, for trend lines."""
+    raw = read_table(spark, folder, "runlog_raw")
+    rows = valid_rows(raw, keep=("raw_payload", "source_file", "ingested_at"))
+    arrivals = rows.groupBy("record_id", *CLEAN_VALUES).agg(F.min("ingested_at").alias("arrived"))
+    return history.kpi_history(arrivals, raw.select(F.col("ingested_at").alias("at")).distinct())
+
+
+def agent_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which an agent failed run after run, when it recovered, and the main error."""
+    fields = ("started_at", "error")
+    return history.outages(valid_records(read_table(spark, folder, "runlog_raw"), with_fields(*fields), carry=fields))
+
+
+def failure_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rates by agent, model, delivering system and day, and by every pair of these."""
+    rows = valid_rows(
+        read_table(spark, folder, "runlog_raw"), with_fields("started_at", "model"),
+        keep=("raw_payload", "source_file", "ingested_at", "source_system"),
+    )
+    # A record loaded several times counts for the system that delivered it last.
+    last = F.min(F.struct((-F.unix_micros("ingested_at")).alias("age"), "source_system")).alias("last")
+    records = rows.groupBy("record_id", "agent_id", "execution_status", "model", utc_date("started_at").alias("run_date")).agg(last)
+    return failure_rates(
+        records.select("agent_id", "model", F.col("last.source_system").alias("source_system"), F.col("run_date").cast("string").alias("run_date"), "execution_status")
+    )
