@@ -37,5 +37,11 @@ def test_groups_are_those_of_a_dictionary_and_one_row_of_each_stays(spark, parti
     assert all(x.doc_id == x.keep_id for x in kept)
 
 
+def test_a_partition_of_many_batches(spark):
+    docs = spark.range(0, 25_000, 1, 1).selectExpr("id AS doc_id", "concat('text ', id % 7000) AS text")
+    got = exact_duplicates.exact_duplicates(docs).where("kept").select("doc_id", "group_size").collect()
+    assert sorted(map(tuple, got)) == [(k, 4 if k < 4000 else 3) for k in range(7000)]
+
+
 def test_no_rows(spark):
     assert exact_duplicates.exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
