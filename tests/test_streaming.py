@@ -63,6 +63,22 @@ def test_stream_kpis_equal_batch_and_survive_restart(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_stream_state_has_one_part_a_core(spark, tmp_path):
+    runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
+    os.makedirs(runs)
+    write_run(spark, runs, 1, SAMPLE_LINES, T0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        kpi_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [d for d in os.listdir(f"{ckpt}/state/0") if d.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism < 20
+
+
 def test_rule_counts_and_dedup_streams(spark, tmp_path):
     runs = str(tmp_path / "runs")
     os.makedirs(runs)
