@@ -271,6 +271,17 @@ def test_bucketed_clean_table_upserts_like_a_plain_one(spark, tmp_path):
     assert sorted(d for d in os.listdir(bucketed.clean) if d.startswith("file_bucket="))
 
 
+def test_rows_of_new_files_are_appended_to_a_bucketed_clean_table(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"), clean_buckets=1)
+    stored = lambda: {f for _, _, files in os.walk(wh.clean) for f in files if f.endswith(".parquet")}
+    jobs.clean_batch(spark, wh, raw_rows(spark, SAMPLE_LINES[:5], source_file=ROOT + "a.jsonl"), T0)
+    first = stored()
+    jobs.clean_batch(spark, wh, raw_rows(spark, SAMPLE_LINES[:5], source_file=ROOT + "b.jsonl"), T0)
+    assert first < stored() and len(clean_of(spark, wh)) == 10
+    jobs.clean_batch(spark, wh, raw_rows(spark, SAMPLE_LINES[3:6], source_file=ROOT + "a.jsonl"), T0)
+    assert not first & stored() and len(clean_of(spark, wh)) == 11
+
+
 def test_ingest_adds_no_file_twice_whatever_the_run_times(spark, tmp_path):
     landing = tmp_path / "landing"
     wh = Warehouse(str(tmp_path / "wh"))
