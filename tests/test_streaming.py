@@ -110,6 +110,15 @@ def test_clean_stream_gates_each_batch(spark, tmp_path):
     assert spark.read.parquet(wh.clean).count() == 6
 
 
+def test_dedup_stream_keeps_its_state_on_disk(spark, tmp_path):
+    runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
+    os.makedirs(runs)
+    write_run(spark, runs, 1, SAMPLE_LINES, T0)
+    dedup_stream(raw_stream(spark, runs), out, ckpt).awaitTermination()
+    with open(f"{ckpt}/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+
+
 def test_dedup_stream_emits_no_key_twice_across_a_restart(spark, tmp_path):
     runs, out, ckpt = (str(tmp_path / d) for d in ("runs", "out", "ckpt"))
     os.makedirs(runs)
