@@ -53,7 +53,7 @@ def write_load(rows: DataFrame, path: str, load: int) -> None:
 
 def read_loads(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The table's rows with their ``load``, of all loads or of those before one; empty without a table."""
-    whole = StructType(schema.fields).add(LOAD, IntegerType())
+    whole = StructType([*schema.fields]).add(LOAD, IntegerType())
     if not table_exists(spark, path):
         return spark.createDataFrame([], whole)
     rows = spark.read.schema(whole).parquet(path)
