@@ -306,3 +306,14 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path, parts):
     assert spark.read.parquet(path).count() == 100
 
 
+def test_a_replacement_stores_its_rows_once(spark, tmp_path):
+    from runlake.sources.tables import replace
+
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(path)
+    for _ in range(2):
+        replace(spark.read.parquet(path).union(spark.range(390)).repartition(40), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 40
+    assert spark.read.parquet(path).count() == 790
+    replace(spark.read.parquet(path).where("id < 0"), path)
+    assert spark.read.parquet(path).schema.names == ["id"] and spark.read.parquet(path).count() == 0
