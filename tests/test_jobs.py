@@ -18,7 +18,7 @@ from runlake.plans import jobs, named
 from runlake.plans.records import tagged, valid_records
 from runlake.sources import landing as landing_files
 from runlake.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, KPI_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
-from runlake.sources.tables import Warehouse
+from runlake.sources.tables import Warehouse, append, replace
 from tests.rows import SAMPLE_LINES, T0, raw_rows
 
 ROOT = "file:/mnt/landing/agent_runs/"
@@ -296,8 +296,6 @@ def test_ingest_adds_no_file_twice_whatever_the_run_times(spark, tmp_path):
 
 @pytest.mark.parametrize("parts", [None, ["k"]])
 def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path, parts):
-    from runlake.sources.tables import replace
-
     path = str(tmp_path / "t")
     spark.range(100).withColumn("k", F.col("id") % 3).write.partitionBy(*parts or []).parquet(path)
     broken = spark.read.parquet(path).withColumn("id", F.when(F.col("id") == 50, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")))
@@ -307,8 +305,6 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, tmp_path, parts):
 
 
 def test_a_replacement_stores_its_rows_once(spark, tmp_path):
-    from runlake.sources.tables import replace
-
     path = str(tmp_path / "t")
     spark.range(10).write.parquet(path)
     for _ in range(2):
@@ -317,3 +313,14 @@ def test_a_replacement_stores_its_rows_once(spark, tmp_path):
     assert spark.read.parquet(path).count() == 790
     replace(spark.read.parquet(path).where("id < 0"), path)
     assert spark.read.parquet(path).schema.names == ["id"] and spark.read.parquet(path).count() == 0
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    flat, parts = str(tmp_path / "flat"), str(tmp_path / "parts")
+    for path, by in ((flat, None), (parts, ["id"])):
+        append(spark.range(3).selectExpr("id", "id as n"), path, by)
+        replace(spark.read.parquet(path).where("id > 0").select("id", "n"), path, by)
+        append(spark.range(3, 5).selectExpr("id", "id as n"), path, by)
+        files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
