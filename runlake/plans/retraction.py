@@ -18,7 +18,7 @@ from runlake.operators.quality import split_valid
 from runlake.plans.jobs import read_clean, refresh_agents, run_time_now, without_retracted, write_clean
 from runlake.plans.records import AGENT_LOGS, LogSpec, tagged
 from runlake.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, RAW_SCHEMA
-from runlake.sources.tables import Warehouse, append, read_or_empty, replace, shared_dir, table_exists
+from runlake.sources.tables import Warehouse, append, read_or_empty, replace, shared_dir, stored, table_exists
 
 
 def retract_loads(
@@ -43,9 +43,9 @@ def retract_loads(
     _list_days(spark, wh, days)
     clean, quarantine = read_clean(spark, wh), read_or_empty(spark, wh.quarantine, QUARANTINE_SCHEMA)
     bad = _loaded_on(days)
-    undone = clean.where(bad).select("record_id", "agent_id", "source_file").checkpoint(eager=True)
-    rejects = quarantine.where(bad).select("record_id", "source_file").checkpoint(eager=True)
-    left = _remaining_loads(spark, wh, undone.select("record_id", "source_file").union(rejects), spec)
+    undone = stored(clean.where(bad).select("record_id", "agent_id", "source_file"))
+    rejects = stored(quarantine.where(bad).select("record_id", "source_file"))
+    left = stored(_remaining_loads(spark, wh, undone.select("record_id", "source_file").union(rejects), spec))
 
     if not rejects.isEmpty():
         again = left.groupBy("record_id").agg(F.max("ingested_at").alias("ingested_at"))
@@ -55,10 +55,10 @@ def retract_loads(
         return
     older = spark.createDataFrame([], CLEAN_SCHEMA) if earlier is None else earlier.select(*CLEAN_COLUMNS).where(~bad)
     known = upsert(older.join(undone, "record_id", "left_semi"), split_valid(left).join(undone, "record_id", "left_semi"))
-    restored = known.select(*CLEAN_COLUMNS).checkpoint(eager=True)
+    restored = stored(known.select(*CLEAN_COLUMNS))
     after = clean.where(~bad).unionByName(restored)
     if table_exists(spark, wh.kpi):
-        touched = undone.select("agent_id").union(restored.select("agent_id")).distinct()
+        touched = stored(undone.select("agent_id").union(restored.select("agent_id")).distinct())
         refresh_agents(spark, wh, after, touched, run_time or run_time_now())
     write_clean(spark, wh, after)
 
@@ -82,5 +82,5 @@ def _remaining_loads(spark: SparkSession, wh: Warehouse, records: DataFrame, spe
     A record lies in one file, so only lines of the files concerned are parsed and keyed.
     """
     raw = without_retracted(spark, wh, spark.read.schema(RAW_SCHEMA).parquet(wh.raw))
-    lines = raw.join(records.select("source_file").distinct(), "source_file", "left_semi")
+    lines = raw.join(stored(records.select("source_file").distinct()), "source_file", "left_semi")
     return tagged(lines, spec).join(records.select("record_id").distinct(), "record_id", "left_semi")

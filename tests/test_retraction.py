@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlake.plans import jobs
 from runlake.plans.retraction import retract_loads
 from runlake.sources.schemas import CLEAN_COLUMNS, RAW_SCHEMA
-from runlake.sources.tables import Warehouse
+from runlake.sources.tables import Warehouse, stored
 from tests.rows import FILE, T0, raw_rows
 
 BAD = T0 + dt.timedelta(days=1)
@@ -105,3 +106,11 @@ def test_rows_without_a_load_time_stay(spark, loaded):
     jobs.clean_stage(spark, loaded, LATER, jobs.LogSpec(limit=1.0))
     retract_loads(spark, loaded, [BAD.date()])
     assert jobs.read_clean(spark, loaded).where("agent_id = 'n'").count() == 1
+
+
+def test_a_small_set_from_a_large_table_is_broadcast_to_it(spark):
+    large = spark.range(3_000_000)
+    small = stored(large.select((F.col("id") % 3).alias("id")).distinct())
+    joined = large.join(small, "id", "left_semi")
+    assert joined.count() == 3
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
